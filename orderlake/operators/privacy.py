@@ -37,7 +37,8 @@ def erase(records: DataFrame, ids: DataFrame, emails: DataFrame) -> DataFrame:
     """Records that belong to no subject, all columns, repeats kept."""
     keep = records.join(ids, "customer_id", "left_anti")
     keyed = keep.withColumn("_email", email_key("customer_email"))
-    return keyed.join(emails.withColumnRenamed("email", "_email"), "_email", "left_anti").drop("_email")
+    kept = keyed.join(emails.withColumnRenamed("email", "_email"), "_email", "left_anti")
+    return kept.select(*records.columns)
 
 
 def erase_lines(lines: DataFrame, parsed_ids: DataFrame, ids: DataFrame, emails: DataFrame) -> DataFrame:

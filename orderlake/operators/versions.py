@@ -108,7 +108,9 @@ def latest_batch(feed: DataFrame, as_of: str | None = None) -> DataFrame:
 def open_orders(feed: DataFrame, as_of: str | None = None) -> DataFrame:
     """Rows still ``placed`` in the newest batch at or before ``as_of``, as landed."""
     newest = latest_batch(feed, as_of).withColumnRenamed("latest_batch", "batch")
-    return feed.where(F.col("status") == "placed").join(F.broadcast(newest), "batch", "left_semi")
+    placed = feed.where(F.col("status") == "placed")
+    # One-row right side: broadcasting it is always within bounds.
+    return placed.join(F.broadcast(newest), "batch", "left_semi").select(*feed.columns)
 
 
 def resend_profile(feed: DataFrame) -> DataFrame:

@@ -169,25 +169,27 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.gold_of_days(store.read(pipeline.GOLD), days)
 
 
-def replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild current orders by merging the landed batches one at a time, in batch order.
 
     Every merge is published as a snapshot named by its batch, which is also
-    the high-water mark: a restarted replay continues after the last one.
+    the high-water mark: a replay restarted on the same ``root`` continues
+    after the last published batch.
     """
     feed = _feed(spark, data_dir)
-    snaps = SnapshotTable(spark, run_dir(spark, "replay_batches"))
-    done = snaps.latest_version()
-    stamps = [r[0] for r in feed.select("batch").distinct().orderBy("batch").collect()]
-    for b in stamps:
-        if done is not None and b <= done:
-            continue
-        current = snaps.read()
+    snaps = SnapshotTable(spark, root or run_dir(spark, "replay_batches"))
+    mark = snaps.latest_version()
+    current = snaps.read(mark) if mark is not None else None
+    pending = feed.select("batch").distinct()
+    if mark is not None:
+        pending = pending.where(F.col("batch") > F.lit(mark))
+    for (b,) in pending.orderBy("batch").collect():
         changes = feed.where(F.col("batch") == F.lit(b))
         merged = (versions.current_orders(changes) if current is None
                   else versions.upsert_current(current, changes))
         snaps.publish(merged.select(*CURRENT_COLUMNS), b)
-    return snaps.read().select(*CURRENT_COLUMNS)
+        current = snaps.read(b)
+    return (current if current is not None else versions.current_orders(feed.limit(0))).select(*CURRENT_COLUMNS)
 
 
 # Privacy and retention ------------------------------------------------------
