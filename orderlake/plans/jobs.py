@@ -73,6 +73,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.read_bronze(store)
 
 
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders and revenue per order day and zone, computed without publishing anything."""
+    return metrics.daily_revenue(versions.current_orders(_feed(spark, data_dir)))
+
+
 def silver_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current-orders table from the order feed, replace it and log its size."""
     store = _store(spark, "silver_current_orders")

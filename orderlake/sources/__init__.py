@@ -2,11 +2,13 @@
 
 from .landing import (
     batch_range,
+    compact_landing,
     empty_records,
     parse_lines,
     read_landing,
     read_landing_lines,
     read_landing_or_empty,
+    write_landing,
     write_landing_batch,
     write_lines,
 )
@@ -15,6 +17,7 @@ from .tables import TableStore, configure, read_or_none, run_dir, shared_dir
 __all__ = [
     "TableStore",
     "batch_range",
+    "compact_landing",
     "configure",
     "empty_records",
     "parse_lines",
@@ -24,6 +27,7 @@ __all__ = [
     "read_or_none",
     "run_dir",
     "shared_dir",
+    "write_landing",
     "write_landing_batch",
     "write_lines",
 ]

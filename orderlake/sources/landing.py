@@ -29,7 +29,8 @@ def read_landing_lines(
     partition filters, so folders outside the range are neither listed nor read.
     """
     df = (
-        spark.read.option("lineSep", "\n")
+        spark.read.schema("value string, batch string")
+        .option("lineSep", "\n")
         .option("basePath", root)
         .text(root)
         .select(
@@ -113,6 +114,34 @@ def write_landing_batch(records: DataFrame, root: str, batch: str, max_files: in
     return target
 
 
+def write_landing(records: DataFrame, root: str, files_per_batch: int = 1) -> None:
+    """Write records as a landing store: JSON Lines under ``root/batch=<stamp>``, all batches at once.
+
+    Each batch folder receives at most ``files_per_batch`` files; NULL fields
+    are left out of the lines.
+    """
+    _salted_by_batch(records, files_per_batch).select(*LANDING_FIELDS, "batch").write.mode(
+        "overwrite").option("ignoreNullFields", "true").partitionBy("batch").json(root)
+
+
+def compact_landing(spark: SparkSession, src_root: str, dst_root: str, n_files: int) -> None:
+    """Rewrite the landing store at ``src_root`` into ``dst_root`` with at most ``n_files`` files per batch.
+
+    Lines are copied as text, byte for byte; only their grouping into files
+    changes. The source is left in place: switching readers to the new root
+    and removing the old files is the caller's step once this write succeeded.
+    """
+    lines = read_landing_lines(spark, src_root)
+    (_salted_by_batch(lines, n_files).select("line", "batch")
+     .write.mode("overwrite").option("lineSep", "\n").partitionBy("batch").text(dst_root))
+
+
+def _salted_by_batch(df: DataFrame, files_per_batch: int) -> DataFrame:
+    """Spread each batch over at most ``files_per_batch`` shuffle partitions (one file each)."""
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_batch)) if files_per_batch > 1 else F.lit(0)
+    return df.repartition("batch", salt)
+
+
 def write_lines(lines: DataFrame, root: str, files_per_batch: int = 1) -> None:
     """Write a lines table (``batch``, ``line`` and an ordering ``line_no``) as landing text files.
 
