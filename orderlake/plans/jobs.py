@@ -149,11 +149,8 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, x, old, new = _split_feed(spark, data_dir)
     store = _store(spark, "incremental_gold")
     pipeline.build_current(store, old)
-    before = store.read(pipeline.CURRENT)
-    store.replace(pipeline.GOLD, metrics.daily_revenue(before))
-    after = versions.upsert_current(before, new)
-    store.replace("current_after", after)
-    pipeline.refresh_gold(store, before, store.read("current_after"), new)
+    store.replace(pipeline.GOLD, metrics.daily_revenue(store.read(pipeline.CURRENT)))
+    pipeline.merge_and_refresh_gold(store, new)
     return store.read(pipeline.GOLD)
 
 

@@ -31,6 +31,7 @@ BRONZE_SCHEMA = (T.StructType(list(LANDING_SCHEMA.fields))
 
 BRONZE, CURRENT, GOLD, RUN_LOG = "bronze", "current_orders", "gold_daily_revenue", "run_log"
 HIGH_WATER = "bronze_high_water"
+NEXT_CURRENT = "current_orders_next"
 
 
 def read_bronze(store: TableStore) -> DataFrame:
@@ -116,11 +117,30 @@ def merge_changes(store: TableStore, changes: DataFrame) -> int:
 
 
 def refresh_gold(store: TableStore, before: DataFrame, after: DataFrame, changes: DataFrame) -> int:
-    """Recompute the gold days touched by a merge; other gold rows stay as they were."""
+    """Recompute the gold days touched by a merge; other gold rows stay as they were.
+
+    ``before`` and ``after`` must stay readable while this runs: pass tables
+    that are not replaced in between (see :func:`merge_and_refresh_gold`).
+    """
     days = touched_days(before, after, changes)
     return store.replace(GOLD, refresh_days(store.read(GOLD), after, days))
 
 
+def merge_and_refresh_gold(store: TableStore, changes: DataFrame) -> int:
+    """Merge changes into current orders and recompute the gold days they touched.
+
+    The merged table is written aside first, gold is refreshed from the old
+    and new tables, and only then does the merged table replace current
+    orders. A run that stops half way leaves gold and current orders as a
+    merge would make them, so repeating it is safe.
+    """
+    before = store.read(CURRENT)
+    store.replace(NEXT_CURRENT, upsert_current(before, changes))
+    after = store.read(NEXT_CURRENT)
+    refresh_gold(store, before, after, changes)
+    return store.replace(CURRENT, after)
+
+
 def backfill_days(store: TableStore, landed: DataFrame, days: DataFrame) -> int:
     """Replace the gold rows of the chosen order days with a recomputation from landed versions."""
     d = days.select("order_date").distinct()
