@@ -65,9 +65,8 @@ BATCH_STAMP_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
 
 AMOUNT_TYPE = "decimal(10,2)"
 
-# ISO-8601 date-time with whole seconds and an optional offset (Z or +hh:mm).
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
-_ISO_NO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+# ISO-8601 date-time with whole seconds and an offset written as Z or +hh:mm.
+_ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
 _STAMP = r"^\d{8}T\d{6}Z$"
 
 
@@ -83,13 +82,18 @@ def safe_amount(c: Column | str) -> Column:
 def safe_instant(c: Column | str) -> Column:
     """Strict ISO-8601 text to an instant; text without an offset is read as UTC.
 
-    Spark's own string cast also accepts shapes such as ``2024`` or a date
-    without a time, so the text is checked against the ISO shape first.
-    Impossible dates (February 30th) still give NULL through ``try_cast``.
+    The text must be ``yyyy-MM-ddTHH:mm:ss`` followed by ``Z``, ``+hh:mm``,
+    ``-hh:mm`` or nothing. Spark's own string cast is more lenient (it takes
+    ``2024`` or a date alone), so the text is parsed with an explicit pattern
+    instead; the pattern's strict resolver turns impossible dates (February
+    30th, hour 24) into NULL. The length and the dash after a four-digit year
+    are checked first because the year field would accept more digits.
     """
     s = _col(c)
-    utc = F.when(s.rlike(_ISO_NO_OFFSET), F.concat(s, F.lit("Z"))).otherwise(s)
-    return F.when(s.rlike(_ISO_INSTANT), utc.try_cast("timestamp"))
+    shaped = F.length(s).isin(19, 20, 25) & (F.substring(s, 5, 1) == F.lit("-"))
+    with_offset = F.try_to_timestamp(s, F.lit(_ISO_PATTERN))
+    without_offset = F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit(_ISO_PATTERN))
+    return F.when(shaped, F.coalesce(with_offset, F.when(F.length(s) == 19, without_offset)))
 
 
 def utc_date(ts: Column | str) -> Column:

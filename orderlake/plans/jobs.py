@@ -86,10 +86,14 @@ def silver_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check current orders, publish daily revenue by zone, and return it sorted for preview."""
+    """Build current orders, check them, publish daily revenue by zone, and return it sorted for preview.
+
+    Current orders are written once and both the checks and gold read that
+    table, so the latest-version pick runs a single time.
+    """
     store = _store(spark, "gold_daily_revenue")
-    current = versions.current_orders(_feed(spark, data_dir))
-    pipeline.publish_gold(store, current, _table(spark, data_dir, "column_classes"))
+    pipeline.build_current(store, _feed(spark, data_dir))
+    pipeline.publish_gold(store, store.read(pipeline.CURRENT), _table(spark, data_dir, "column_classes"))
     return store.read(pipeline.GOLD).orderBy("order_date", "zone")
 
 
@@ -260,12 +264,16 @@ def _current(spark, data_dir):
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write quarantined current orders with reasons and the good ones as separate tables."""
-    good, bad = quality.split_quarantine(_current(spark, data_dir))
+    """Write quarantined current orders with reasons and the good ones as separate tables.
+
+    One pass writes both: rows are tagged and written partitioned by their
+    outcome, giving ``outcome=quarantine`` and ``outcome=good`` folders.
+    """
     store = _store(spark, "quarantine")
-    store.replace("quarantine", bad)
-    store.replace("good_orders", good)
-    return store.read("quarantine")
+    flagged = quality.quarantine_reasons(_current(spark, data_dir))
+    outcome = F.when(F.size("reasons") > 0, "quarantine").otherwise("good")
+    flagged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(store.path("orders_checked"))
+    return spark.read.parquet(store.path("orders_checked") + "/outcome=quarantine")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

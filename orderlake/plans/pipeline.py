@@ -45,6 +45,16 @@ def _bronze_rows(records: DataFrame, ingested_at: dt.datetime | None) -> DataFra
     return records.select(*LANDING_FIELDS, "batch", "source_file", at.alias("ingested_at"))
 
 
+def _by_batch(rows: DataFrame) -> DataFrame:
+    """Cluster rows by batch before a partitioned write, so each batch folder gets few files.
+
+    The rebalance hint lets adaptive execution split a batch that is much
+    larger than the others and merge small ones, instead of one task per
+    batch or one file per (task, batch).
+    """
+    return rows.hint("rebalance", "batch")
+
+
 def log_step(store: TableStore, run_id: str, step: str, rows: int, note: str | None = None,
              clock: dt.datetime | None = None) -> None:
     """Append one run-log row for a step that wrote a table of ``rows`` rows."""
@@ -55,7 +65,7 @@ def ingest_bronze(store: TableStore, records: DataFrame, run_id: str = "manual",
                   ingested_at: dt.datetime | None = None) -> int:
     """Replace bronze with every landed record plus its ingest time; log the bronze size."""
     rows = _bronze_rows(records, ingested_at)
-    (rows.write.mode("overwrite").partitionBy("batch").parquet(store.path(BRONZE)))
+    _by_batch(rows).write.mode("overwrite").partitionBy("batch").parquet(store.path(BRONZE))
     n = read_bronze(store).count()
     log_step(store, run_id, "bronze", n, "full reload")
     return n
@@ -75,7 +85,7 @@ def ingest_bronze_incremental(store: TableStore, records: DataFrame, high_water:
         high_water = marks.agg(F.max("batch")).first()[0] if marks is not None else None
     new = records if high_water is None else records.where(F.col("batch") > F.lit(high_water))
     rows = _bronze_rows(new, ingested_at)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_batch(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(store.path(BRONZE)))
     stored = read_bronze(store)
     if high_water is not None:
