@@ -60,24 +60,34 @@ def field_type(record: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(record, f"$.{field}", "variant"))
 
 
-def amount_value(record: Column) -> Column:
-    """Amount as the declared double: numbers as sent, the special texts as NaN or infinity, else NULL."""
-    t = field_type(record, "amount")
-    text = F.variant_get(record, "$.amount", "string")
+def amount_value(amount: Column) -> Column:
+    """Amount as the declared double from its JSON value (a variant).
+
+    Numbers are taken as sent; the texts Spark's reader turns into special
+    doubles give NaN or infinity; any other text, booleans, objects and
+    arrays give NULL.
+    """
+    t = F.schema_of_variant(amount)
+    text = F.variant_get(amount, "$", "string")
     return (
-        F.when(t.rlike(_NUMERIC_VARIANT), F.variant_get(record, "$.amount", "double"))
+        F.when(t.rlike(_NUMERIC_VARIANT), F.variant_get(amount, "$", "double"))
         .when((t == "STRING") & text.isin(NAN_TEXTS), F.lit(float("nan")))
         .when((t == "STRING") & text.isin(POSITIVE_INFINITY_TEXTS), F.lit(float("inf")))
         .when((t == "STRING") & text.isin(NEGATIVE_INFINITY_TEXTS), F.lit(float("-inf")))
     )
 
 
+# The declared fields pulled out of a record in one cast; amount stays a
+# variant so a quoted number can be told apart from a number.
+_RECORD_STRUCT = "struct<" + ", ".join(
+    f"{c}: {'variant' if c == 'amount' else 'string'}" for c in LANDING_FIELDS) + ">"
+
+
 def record_fields(record: Column) -> list[Column]:
-    """The nine declared fields of a parsed record, aliased; text fields take any JSON value as text."""
-    out = []
-    for name in LANDING_FIELDS:
-        if name == "amount":
-            out.append(amount_value(record).alias(name))
-        else:
-            out.append(F.variant_get(record, f"$.{name}", "string").alias(name))
-    return out
+    """The nine declared fields of a parsed record, aliased; text fields take any JSON value as text.
+
+    Field names match exactly (case matters); missing fields and JSON nulls
+    are NULL.
+    """
+    s = F.variant_get(record, "$", _RECORD_STRUCT)
+    return [(amount_value(s["amount"]) if c == "amount" else s[c]).alias(c) for c in LANDING_FIELDS]

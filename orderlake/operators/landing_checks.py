@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import LANDING_FIELDS, field_type, is_blank, record_fields, record_variant
+from ..functions import LANDING_FIELDS, amount_value, is_blank, record_variant
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
@@ -29,16 +29,25 @@ def undeclared_fields(lines: DataFrame, declared: list[str] = LANDING_FIELDS) ->
 
 
 def type_mismatch_fields(lines: DataFrame) -> DataFrame:
-    """Per (batch, field): lines whose field is present and not null but reads as NULL."""
+    """Per (batch, field): lines whose field is present and not null but reads as NULL.
+
+    Each record is cast once to a struct of raw JSON values; a value is
+    present when it is there and not JSON null, and it mismatches when the
+    declared field still reads as NULL from it.
+    """
+    raw_struct = "struct<" + ", ".join(f"{c}: variant" for c in LANDING_FIELDS) + ">"
     rec = record_variant("line")
-    parsed = (lines.where(~is_blank("line"))
-              .select("batch", rec.alias("_r"))
-              .where(F.col("_r").isNotNull())
-              .select("batch", "_r", *record_fields(F.col("_r"))))
-    present = {f: field_type(F.col("_r"), f).isNotNull() & (field_type(F.col("_r"), f) != "VOID")
-               for f in LANDING_FIELDS}
-    per_batch = parsed.groupBy("batch").agg(
-        *[F.count_if(present[f] & F.col(f).isNull()).alias(f) for f in LANDING_FIELDS])
+    raw = (lines.where(~is_blank("line"))
+           .select("batch", F.variant_get(rec, "$", raw_struct).alias("_raw"))
+           .where(F.col("_raw").isNotNull()))
+
+    def mismatch(c: str):
+        v = F.col("_raw")[c]
+        present = v.isNotNull() & (F.schema_of_variant(v) != "VOID")
+        value = amount_value(v) if c == "amount" else F.variant_get(v, "$", "string")
+        return present & value.isNull()
+
+    per_batch = raw.groupBy("batch").agg(*[F.count_if(mismatch(c)).alias(c) for c in LANDING_FIELDS])
     return per_batch.unpivot("batch", LANDING_FIELDS, "field", "lines").where(F.col("lines") > 0)
 
 

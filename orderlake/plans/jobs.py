@@ -246,10 +246,15 @@ def retain_cutoff(feed: DataFrame, keep_days: int) -> str | None:
 
 
 def retain_batches(spark: SparkSession, data_dir: str, keep_days: int = RETAIN_KEEP_DAYS) -> DataFrame:
-    """Keep the landed batches within ``keep_days`` of the newest batch."""
+    """Keep the landed batches within ``keep_days`` of the newest batch; rewrite bronze with only those.
+
+    The batch filter is a plain predicate on ``batch`` and reaches the scan.
+    """
     feed = _feed(spark, data_dir)
     cutoff = retain_cutoff(feed, keep_days)
-    return feed.where(F.col("batch") >= F.lit(cutoff))
+    store = _store(spark, "retain_batches")
+    store.replace(pipeline.BRONZE, feed.where(F.col("batch") >= F.lit(cutoff)))
+    return store.read(pipeline.BRONZE)
 
 
 def drop_personal_columns(spark: SparkSession, data_dir: str) -> DataFrame:

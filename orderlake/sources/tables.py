@@ -88,6 +88,16 @@ class TableStore:
         counted.write.format(self.fmt).mode("overwrite").save(self.path(name))
         return obs.get["rows"]
 
+    def materialize_sql(self, name: str, query: str, views: dict[str, DataFrame] | None = None) -> int:
+        """Replace a table with the result of a Spark SQL query (``CREATE OR REPLACE TABLE ... AS``).
+
+        ``views`` are registered as temporary views under their names first, so
+        the query can read DataFrames as well as catalog tables.
+        """
+        for view, df in (views or {}).items():
+            df.createOrReplaceTempView(view)
+        return self.replace(name, self.spark.sql(query))
+
     def append(self, name: str, df: DataFrame) -> int:
         """Append rows, creating the table on first use; returns the number of rows appended."""
         obs = Observation(f"append_{name}")

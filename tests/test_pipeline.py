@@ -108,3 +108,11 @@ def test_backfill_replaces_only_chosen_days(spark, feed):
         fresh.where(F.col("order_date").isin(list(chosen))))
     assert _rows(got.where(~F.col("order_date").isin(list(chosen)) | F.col("order_date").isNull())) == _rows(
         stale.where(~F.col("order_date").isin(list(chosen)) | F.col("order_date").isNull()))
+
+
+def test_gold_from_spark_sql_equals_dataframe_gold(spark, feed):
+    from orderlake.operators.metrics import DAILY_REVENUE_SPARK_SQL
+    store = TableStore(spark, run_dir(spark, "test_sql_gold"))
+    current = current_orders(feed)
+    store.materialize_sql("gold_sql", DAILY_REVENUE_SPARK_SQL, {"current_orders": current})
+    assert _rows(store.read("gold_sql")) == _rows(daily_revenue(current))
