@@ -5,11 +5,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import ORDER_STATUSES, restricted_class, safe_amount, safe_instant
+from ..functions import ORDER_STATUSES, restricted_class, safe_amount, safe_instant, utc_date
 
 # Quarantine rule names, in the order they are reported.
 QUARANTINE_RULES = ["amount_null", "amount_negative", "status_unknown", "customer_missing"]
@@ -154,7 +154,22 @@ def category_variants(feed: DataFrame, columns: tuple[str, ...] = ("zone", "stat
     counts = (stacked.select("v.*").where(F.col("raw_value").isNotNull())
               .groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows")))
     normal = counts.withColumn("normal_form", _normal_form("raw_value"))
-    shared = (normal.groupBy("column_name", "normal_form")
-              .agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") >= 2))
-    return normal.join(shared, ["column_name", "normal_form"], "left_semi").select(
-        "column_name", "raw_value", "normal_form", "rows")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("column_name", "normal_form"))
+    return (normal.withColumn("spellings", spellings).where(F.col("spellings") >= 2)
+            .select("column_name", "raw_value", "normal_form", "rows"))
+
+
+def conformed_revenue(current: DataFrame) -> DataFrame:
+    """Daily revenue with zone spellings folded to their normal form (trimmed, NFC, lower-case).
+
+    Shown next to the exact-text gold, it sizes what spelling defects move
+    between groups. The normal form is computed once per distinct zone
+    spelling and joined back.
+    """
+    delivered = current.where(F.col("status") == "delivered").withColumn("order_date", utc_date("order_ts"))
+    spellings = (delivered.select("zone").where(F.col("zone").isNotNull()).distinct()
+                 .withColumn("zone_normal", _normal_form("zone")))
+    folded = delivered.join(spellings, "zone", "left")
+    return (folded.groupBy("order_date", "zone_normal")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"),
+                 F.count_distinct("zone").alias("spellings")))

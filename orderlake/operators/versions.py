@@ -18,6 +18,7 @@ from ..functions import (
     safe_amount,
     safe_instant,
     typed_versions,
+    utc_date,
 )
 from .sequence import number_rows, with_previous
 
@@ -133,16 +134,56 @@ def status_transitions(feed: DataFrame, key: str = "order_id", **skew) -> DataFr
 
 def late_arrivals(feed: DataFrame, max_lag_seconds: int = 24 * 3600, key: str = "order_id") -> DataFrame:
     """Orders whose first batch landed more than ``max_lag_seconds`` after the order was placed."""
-    per_order = (feed.where(F.col(key).isNotNull())
-                 .groupBy(key)
-                 .agg(F.min("batch").alias("first_batch"), F.min(safe_instant("order_ts")).alias("order_ts")))
     lag = F.unix_seconds(batch_time("first_batch")) - F.unix_seconds(F.col("order_ts"))
-    return (per_order.where(F.col("order_ts").isNotNull())
+    return (_first_landing(feed, key).where(F.col("order_ts").isNotNull())
             .withColumn("lag_seconds", lag)
             .where(F.col("lag_seconds") > max_lag_seconds)
             .select(key, "order_ts", "first_batch", "lag_seconds"))
 
 
+def _first_landing(feed: DataFrame, key: str) -> DataFrame:
+    return (feed.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.min("batch").alias("first_batch"), F.min(safe_instant("order_ts")).alias("order_ts")))
+
+
+def landing_lag_profile(feed: DataFrame, max_lag_seconds: int = 24 * 3600, key: str = "order_id") -> DataFrame:
+    """Per landing batch, the orders that first landed in it and how late they were.
+
+    An order's lag is its first batch's time minus its earliest parsable
+    order time; orders without one are left out. ``late_orders`` counts lags
+    above ``max_lag_seconds``.
+    """
+    lag = F.unix_seconds(batch_time("first_batch")) - F.unix_seconds(F.col("order_ts"))
+    return (_first_landing(feed, key).where(F.col("order_ts").isNotNull())
+            .withColumn("lag", lag)
+            .groupBy(F.col("first_batch").alias("batch"))
+            .agg(F.count(F.lit(1)).alias("new_orders"),
+                 F.count_if(F.col("lag") > max_lag_seconds).alias("late_orders"),
+                 F.min("lag").alias("min_lag_seconds"), F.max("lag").alias("max_lag_seconds")))
+
+
+def refund_latency(feed: DataFrame, key: str = "order_id") -> DataFrame:
+    """Per UTC day of refund: refunded orders and seconds from first delivered to first refunded version.
+
+    Only orders with both a ``delivered`` and a later (or same-time)
+    ``refunded`` version with parsable update times count.
+    """
+    u = safe_instant("updated_at")
+    per_order = (feed.where(F.col(key).isNotNull())
+                 .groupBy(key)
+                 .agg(F.min(F.when(F.col("status") == "delivered", u)).alias("delivered_at"),
+                      F.min(F.when(F.col("status") == "refunded", u)).alias("refunded_at")))
+    latency = F.unix_seconds(F.col("refunded_at")) - F.unix_seconds(F.col("delivered_at"))
+    return (per_order.where(F.col("delivered_at").isNotNull() & F.col("refunded_at").isNotNull()
+                            & (F.col("refunded_at") >= F.col("delivered_at")))
+            .withColumn("latency", latency)
+            .groupBy(utc_date("refunded_at").alias("refund_date"))
+            .agg(F.count(F.lit(1)).alias("refunds"), F.min("latency").alias("min_latency_seconds"),
+                 F.max("latency").alias("max_latency_seconds"),
+                 F.sum("latency").alias("total_latency_seconds")))
+
+
 def version_conflicts(feed: DataFrame, key: str = "order_id") -> DataFrame:
     """Orders whose newest versions share one update time but differ in content."""
     content = ["customer_id", "card_id", "zone", "amount", "status", "order_ts"]

@@ -408,6 +408,19 @@ def late_arrivals(spark: SparkSession, data_dir: str, max_lag_seconds: int = LAT
     return versions.late_arrivals(_feed(spark, data_dir), max_lag_seconds)
 
 
+def landing_lag_profile(spark: SparkSession, data_dir: str,
+                        max_lag_seconds: int = LATE_MAX_LAG_SECONDS) -> DataFrame:
+    return versions.landing_lag_profile(_feed(spark, data_dir), max_lag_seconds)
+
+
+def refund_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.refund_latency(_feed(spark, data_dir))
+
+
+def zone_conformed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conformed_revenue(_current(spark, data_dir))
+
+
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_conflicts(_feed(spark, data_dir))
 

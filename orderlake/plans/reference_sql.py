@@ -369,3 +369,30 @@ land_m AS (SELECT r.request_id, count(*) AS n FROM req r JOIN landing_records f
               (SELECT email FROM req_emails e WHERE e.request_id = r.request_id) GROUP BY r.request_id)
 SELECT q.request_id, coalesce(feed_m.n, 0) AS feed_rows, coalesce(land_m.n, 0) AS landing_lines
 FROM erasure_requests q LEFT JOIN feed_m USING (request_id) LEFT JOIN land_m USING (request_id)"""
+
+_FIRST_LANDING = f"""first_landing AS (
+  SELECT order_id, min(batch) AS first_batch, min({_instant('order_ts')}) AS order_ts
+  FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id)"""
+
+LANDING_LAG_PROFILE_SQL = f"""WITH {_FIRST_LANDING},
+l AS (SELECT first_batch AS batch,
+             CAST(epoch(strptime(first_batch, '%Y%m%dT%H%M%SZ')) - epoch(order_ts) AS BIGINT) AS lag
+      FROM first_landing WHERE order_ts IS NOT NULL)
+SELECT batch, count(*) AS new_orders, count(*) FILTER (WHERE lag > 86400) AS late_orders,
+       min(lag) AS min_lag_seconds, max(lag) AS max_lag_seconds FROM l GROUP BY batch"""
+
+REFUND_LATENCY_SQL = f"""WITH o AS (
+  SELECT order_id,
+         min(CASE WHEN status = 'delivered' THEN {_instant('updated_at')} END) AS delivered_at,
+         min(CASE WHEN status = 'refunded' THEN {_instant('updated_at')} END) AS refunded_at
+  FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id),
+l AS (SELECT CAST(refunded_at AS DATE) AS refund_date,
+             CAST(epoch(refunded_at) - epoch(delivered_at) AS BIGINT) AS latency
+      FROM o WHERE delivered_at IS NOT NULL AND refunded_at IS NOT NULL AND refunded_at >= delivered_at)
+SELECT refund_date, count(*) AS refunds, min(latency) AS min_latency_seconds, max(latency) AS max_latency_seconds,
+       CAST(sum(latency) AS BIGINT) AS total_latency_seconds FROM l GROUP BY refund_date"""
+
+ZONE_CONFORMED_REVENUE_SQL = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT CAST(order_ts AS DATE) AS order_date, lower(nfc_normalize(trim(zone))) AS zone_normal, count(*) AS orders,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue, count(DISTINCT zone) AS spellings
+FROM current_orders WHERE status = 'delivered' GROUP BY ALL"""

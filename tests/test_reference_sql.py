@@ -57,6 +57,9 @@ PAIRS = {
     "version_conflicts": R.VERSION_CONFLICTS_SQL,
     "order_history": R.ORDER_HISTORY_SQL,
     "never_completed": R.NEVER_COMPLETED_SQL,
+    "landing_lag_profile": R.LANDING_LAG_PROFILE_SQL,
+    "refund_latency": R.REFUND_LATENCY_SQL,
+    "zone_conformed_revenue": R.ZONE_CONFORMED_REVENUE_SQL,
 }
 
 
