@@ -123,7 +123,7 @@ def run_orders(store: TableStore, records: DataFrame, column_classes: DataFrame,
 
 def merge_changes(store: TableStore, changes: DataFrame) -> int:
     """Merge newly landed versions into the stored current orders (repeat-safe)."""
-    return store.replace(CURRENT, upsert_current(store.read(CURRENT), changes))
+    return store.replace(CURRENT, upsert_current(store.read(CURRENT), changes), reads_target=True)
 
 
 def refresh_gold(store: TableStore, before: DataFrame, after: DataFrame, changes: DataFrame) -> int:
@@ -133,7 +133,7 @@ def refresh_gold(store: TableStore, before: DataFrame, after: DataFrame, changes
     that are not replaced in between (see :func:`merge_and_refresh_gold`).
     """
     days = touched_days(before, after, changes)
-    return store.replace(GOLD, refresh_days(store.read(GOLD), after, days))
+    return store.replace(GOLD, refresh_days(store.read(GOLD), after, days), reads_target=True)
 
 
 def merge_and_refresh_gold(store: TableStore, changes: DataFrame) -> int:
@@ -156,7 +156,7 @@ def backfill_days(store: TableStore, landed: DataFrame, days: DataFrame) -> int:
     d = days.select("order_date").distinct()
     current = current_orders(landed)
     mine = current.join(d, utc_date(current["order_ts"]).eqNullSafe(d["order_date"]), "left_semi")
-    return store.replace(GOLD, refresh_days(store.read(GOLD), mine, d))
+    return store.replace(GOLD, refresh_days(store.read(GOLD), mine, d), reads_target=True)
 
 
 def gold_of_days(gold: DataFrame, days: DataFrame) -> DataFrame:

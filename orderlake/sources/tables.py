@@ -70,15 +70,18 @@ class TableStore:
     def read_or_none(self, name: str) -> DataFrame | None:
         return read_or_none(self.spark, self.path(name), self.fmt)
 
-    def _reads_itself(self, name: str, df: DataFrame) -> bool:
-        target = self.path(name).split(":", 1)[-1].rstrip("/") + "/"
-        return any(target in f for f in df.inputFiles())
-
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Replace a table's rows and schema; returns the number of rows written."""
-        obs = Observation(f"replace_{name}")
+    def replace(self, name: str, df: DataFrame, reads_target: bool = False) -> int:
+        """Replace a table's rows and schema; returns the number of rows written.
+
+        Pass ``reads_target=True`` when ``df`` reads the table it replaces: the
+        rows are then written to a staging folder of this run first and copied
+        over the target from there (Spark refuses to overwrite a folder that
+        the same query reads, so forgetting the flag fails instead of losing
+        rows).
+        """
+        obs = Observation(f"replace_{name}_{uuid.uuid4().hex[:8]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if self._reads_itself(name, df):
+        if reads_target:
             staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
             counted.write.format(self.fmt).mode("overwrite").save(staging)
             rows = obs.get["rows"]
@@ -100,7 +103,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> int:
         """Append rows, creating the table on first use; returns the number of rows appended."""
-        obs = Observation(f"append_{name}")
+        obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).mode("append").save(
             self.path(name)
         )
