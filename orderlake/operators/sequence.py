@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 _PID = "_seq_pid"
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int, fraction: float = 0.001) -> list[tuple]:
-    """Keys estimated from a sample to hold at least ``min_rows`` rows.
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int, fraction: float = 0.001,
+             max_keys: int = 100) -> list[tuple]:
+    """The (at most ``max_keys``) keys a sample estimates to hold at least ``min_rows`` rows.
 
-    The list is bounded: a sample of ``fraction`` of the rows cannot hold more
-    than ``rows * fraction / (min_rows * fraction / 2)`` keys this frequent.
+    Only the most frequent ``max_keys`` are returned, keeping the split
+    predicate and the per-range tables small; a hot key beyond them simply
+    takes the plain window path, which is still correct.
     """
     threshold = max(1.0, min_rows * fraction / 2)
     sample = df.select(*keys) if fraction >= 1.0 else df.select(*keys).sample(fraction=fraction, seed=17)
-    found = sample.groupBy(*keys).count().where(F.col("count") >= threshold).limit(10_000).collect()
+    found = (sample.groupBy(*keys).count().where(F.col("count") >= threshold)
+             .orderBy(F.col("count").desc()).limit(max_keys).collect())
     return [tuple(r[k] for k in keys) for r in found]
 
 
@@ -57,7 +60,9 @@ def _join_small(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
     renamed = small.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
                            *[F.col(c) for c in small.columns if c not in keys])
     cond = [big[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys]
-    joined = big.join(F.broadcast(renamed), on=cond + [big[_PID] == renamed[_PID]], how="left")
+    # One row per (hot key, range partition): adaptive execution broadcasts it when it is small,
+    # and a shuffle on (key, partition) spreads even a hot key otherwise.
+    joined = big.join(renamed, on=cond + [big[_PID] == renamed[_PID]], how="left")
     return joined.drop(renamed[_PID]).drop(*[f"_s_{k}" for k in keys])
 
 
@@ -85,8 +90,9 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], value: st
     """Add ``name``: ``value`` of the previous row of the same key in ``order``.
 
     ``order`` holds plain columns, compared ascending with NULL first, so the
-    last row of a range is simply the greatest struct of them. ``has_<name>`` tells a first row (no previous row) apart from a previous
-    row whose value is NULL.
+    last row of a range is simply the greatest struct of them. ``has_<name>``
+    tells a first row (no previous row) apart from a previous row whose value
+    is NULL.
     """
     flag = f"has_{name}"
     w = Window.partitionBy(*keys).orderBy(*order)
