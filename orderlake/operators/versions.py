@@ -57,13 +57,21 @@ def current_orders(feed: DataFrame, key: str = "order_id") -> DataFrame:
 def upsert_current(current: DataFrame, changes: DataFrame, key: str = "order_id") -> DataFrame:
     """Merge newly landed versions into current orders.
 
-    Changes are typed like the feed and unioned with the current rows; the
-    latest version per key wins again. The result equals a full rebuild, an
-    older version landing late never replaces a newer one, and merging the same
-    changes twice gives the same table.
+    Only orders that appear in the changes can change. Current rows are
+    tagged against the distinct change keys (a join adaptive execution
+    broadcasts when the key set is small, so the current table is not
+    shuffled); untouched rows pass through as they are, and only the touched
+    orders are re-aggregated together with their new versions. The result
+    equals a full rebuild, an older version landing late never replaces a
+    newer one, and merging the same changes twice gives the same table.
     """
-    typed = typed_versions(changes).select(*_present(current, CURRENT_COLUMNS))
-    return latest_versions(current.select(*typed.columns).unionByName(typed), key)
+    cols = _present(current, CURRENT_COLUMNS)
+    typed = typed_versions(changes).select(*cols)
+    keys = typed.select(F.col(key).alias("_change_key")).distinct().withColumn("_touched", F.lit(True))
+    tagged = current.select(*cols).join(keys, F.col(key).eqNullSafe(F.col("_change_key")), "left")
+    untouched = tagged.where(F.col("_touched").isNull()).select(*cols)
+    touched = tagged.where(F.col("_touched").isNotNull()).select(*cols)
+    return untouched.unionByName(latest_versions(touched.unionByName(typed), key))
 
 
 def version_order_desc(df: DataFrame) -> list[Column]:
