@@ -180,7 +180,9 @@ def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None)
 
     Every merge is published as a snapshot named by its batch, which is also
     the high-water mark: a replay restarted on the same ``root`` continues
-    after the last published batch.
+    after the last published batch. Publishing each merge also keeps every
+    plan one merge deep (a merge reads its input twice, so chaining merges
+    unpublished would multiply the work).
     """
     feed = _feed(spark, data_dir)
     snaps = SnapshotTable(spark, root or run_dir(spark, "replay_batches"))
