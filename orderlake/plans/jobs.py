@@ -197,7 +197,7 @@ def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None)
                   else versions.upsert_current(current, changes))
         snaps.publish(merged.select(*CURRENT_COLUMNS), b)
         current = snaps.read(b)
-    return (current if current is not None else versions.current_orders(feed.limit(0))).select(*CURRENT_COLUMNS)
+    return (current if current is not None else versions.current_orders(feed.where(F.lit(False)))).select(*CURRENT_COLUMNS)
 
 
 # Privacy and retention ------------------------------------------------------

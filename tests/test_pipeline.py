@@ -116,3 +116,10 @@ def test_gold_from_spark_sql_equals_dataframe_gold(spark, feed):
     current = current_orders(feed)
     store.materialize_sql("gold_sql", DAILY_REVENUE_SPARK_SQL, {"current_orders": current})
     assert _rows(store.read("gold_sql")) == _rows(daily_revenue(current))
+
+
+def test_command_line_lists_every_job():
+    from orderlake.__main__ import job_names
+    names = job_names()
+    assert {"gold_daily_revenue", "silver_current_orders", "replay_batches", "fraud_signals"} <= set(names)
+    assert "landing_records" not in names and "middle_batch" not in names
