@@ -48,7 +48,7 @@ def _lines(spark, data_dir):
     return _table(configure(spark), data_dir, "landing_json")
 
 
-def landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed records of the landing lines; source files are named under the input folder."""
     return parse_lines(_lines(spark, data_dir), source_root=data_dir)
 
@@ -69,7 +69,7 @@ def middle_batch(df: DataFrame) -> str | None:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landing line into bronze with lineage, replace bronze and log its size."""
     store = _store(spark, "bronze_ingest")
-    pipeline.ingest_bronze(store, landing_records(spark, data_dir))
+    pipeline.ingest_bronze(store, _landing_records(spark, data_dir))
     return pipeline.read_bronze(store)
 
 
@@ -108,7 +108,7 @@ def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_end_to_end(spark: SparkSession, data_dir: str, run_id: str = "manual") -> DataFrame:
     """Landing lines to checked gold in one run, logging every step under one run id."""
     store = _store(spark, "orders_end_to_end")
-    return pipeline.run_orders(store, landing_records(spark, data_dir),
+    return pipeline.run_orders(store, _landing_records(spark, data_dir),
                                _table(spark, data_dir, "column_classes"), run_id)
 
 
@@ -203,7 +203,7 @@ def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None)
 # Privacy and retention ------------------------------------------------------
 
 def _subjects(spark, data_dir):
-    feed, records = _feed(spark, data_dir), landing_records(spark, data_dir)
+    feed, records = _feed(spark, data_dir), _landing_records(spark, data_dir)
     ids, emails = privacy.subject_keys(_table(spark, data_dir, "erasure_requests"), feed, records)
     return feed, records, ids, emails
 
@@ -237,7 +237,7 @@ def erase_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per erasure request: matching landed rows and raw lines."""
     return privacy.erasure_audit(_table(configure(spark), data_dir, "erasure_requests"),
-                                 _feed(spark, data_dir), landing_records(spark, data_dir))
+                                 _feed(spark, data_dir), _landing_records(spark, data_dir))
 
 
 def retain_cutoff(feed: DataFrame, keep_days: int) -> str | None:
