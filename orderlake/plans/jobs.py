@@ -197,7 +197,9 @@ def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None)
                   else versions.upsert_current(current, changes))
         snaps.publish(merged.select(*CURRENT_COLUMNS), b)
         current = snaps.read(b)
-    return (current if current is not None else versions.current_orders(feed.where(F.lit(False)))).select(*CURRENT_COLUMNS)
+    if current is None:
+        current = versions.current_orders(feed.where(F.lit(False)))
+    return current.select(*CURRENT_COLUMNS)
 
 
 # Privacy and retention ------------------------------------------------------
@@ -284,6 +286,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders per (batch, quarantine reason), for the quality report and alerting."""
     return quality.quarantine_summary(_current(spark, data_dir))
 
 
@@ -296,6 +299,7 @@ def quality_gate(spark: SparkSession, data_dir: str, max_share: float = QUALITY_
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed values that are present but fail the safe casts, per batch and column."""
     return quality.cast_failures(_feed(spark, data_dir))
 
 
@@ -307,10 +311,12 @@ def pii_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone and status spellings that differ only in case, spaces or Unicode form."""
     return quality.category_variants(_feed(spark, data_dir))
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered current orders and revenue next to gold totals; ``ok`` when they agree."""
     current = _current(spark, data_dir)
     return metrics.reconcile(current, metrics.daily_revenue(current))
 
@@ -329,10 +335,12 @@ def _log(spark, data_dir):
 
 
 def run_log_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest log entry of every (run, step), so retries and repeated appends count once."""
     return runlog.latest_entries(_log(spark, data_dir))
 
 
 def rows_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows moved per step and run, derived from consecutive logged table sizes."""
     return runlog.rows_moved(_log(spark, data_dir))
 
 
@@ -346,6 +354,7 @@ def run_health(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = N
 
 
 def retried_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run steps that logged more than once, with how their logged sizes differ."""
     return runlog.retried_steps(_log(spark, data_dir))
 
 
@@ -361,6 +370,7 @@ def batch_range_scan(spark: SparkSession, data_dir: str, from_batch: str | None
 
 
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: lines, blank lines, records and records that are not complete JSON objects."""
     return landing_checks.file_row_counts(_lines(spark, data_dir))
 
 
@@ -373,76 +383,93 @@ def json_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level JSON fields outside the declared landing schema, with the lines and batches carrying them."""
     return landing_checks.undeclared_fields(_lines(spark, data_dir))
 
 
 def type_mismatch_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and field, landing values the declared schema cannot read and turns into NULL."""
     return landing_checks.type_mismatch_fields(_lines(spark, data_dir))
 
 
 # Versions and feed profiling ---------------------------------------------------------
 
 def rank_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row numbered by version within its order, newest first."""
     return versions.rank_versions(_feed(spark, data_dir))
 
 
 def duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids held by two or more landed rows, with their counts."""
     return versions.duplicate_keys(_feed(spark, data_dir), ["order_id"])
 
 
 def latest_batch(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The newest landed batch, at or before ``as_of`` when given."""
     return versions.latest_batch(_feed(spark, data_dir), as_of)
 
 
 def open_orders(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Rows still placed in the newest batch at or before ``as_of``: orders awaiting completion."""
     return versions.open_orders(_feed(spark, data_dir), as_of)
 
 
 def resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: rows received, distinct payloads and exact re-sends."""
     return versions.resend_profile(_feed(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of status changes between successive versions of the same order."""
     return versions.status_transitions(_feed(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, max_lag_seconds: int = LATE_MAX_LAG_SECONDS) -> DataFrame:
+    """Orders whose first landing came more than ``max_lag_seconds`` after they were placed."""
     return versions.late_arrivals(_feed(spark, data_dir), max_lag_seconds)
 
 
 def landing_lag_profile(spark: SparkSession, data_dir: str,
                         max_lag_seconds: int = LATE_MAX_LAG_SECONDS) -> DataFrame:
+    """Per landing batch, the orders first landed in it and how late they were."""
     return versions.landing_lag_profile(_feed(spark, data_dir), max_lag_seconds)
 
 
 def refund_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per refund day, refunded orders and the time from delivery to refund."""
     return versions.refund_latency(_feed(spark, data_dir))
 
 
 def zone_conformed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with zone spellings folded to one normal form, and how many spellings merged."""
     return quality.conformed_revenue(_current(spark, data_dir))
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose newest versions share one update time but differ in content."""
     return versions.version_conflicts(_feed(spark, data_dir))
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per order over all its landed versions."""
     return versions.order_history(_feed(spark, data_dir))
 
 
 def never_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders still placed although newer batches have landed since."""
     feed = _feed(spark, data_dir)
     return versions.never_completed(feed, versions.current_orders(feed))
 
 
 def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed batches with their UTC time, rows, files and orders."""
     return versions.batch_calendar(_feed(spark, data_dir))
 
 
 # Revenue -------------------------------------------------------------------------------
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders and revenue by day and zone, by day, by zone and overall."""
     return metrics.revenue_cube(metrics.daily_revenue(_current(spark, data_dir)))
 
 
@@ -457,22 +484,27 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 # Fraud signals -----------------------------------------------------------------------------
 
 def shared_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards used by at least six customers inside one 10-minute window."""
     return signals.shared_cards(_current(spark, data_dir), WINDOW_MINUTES, MIN_SHARED_CUSTOMERS)
 
 
 def shared_cards_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-card windows with an approximate distinct-customer count."""
     return signals.shared_cards_approx(_current(spark, data_dir), WINDOW_MINUTES, MIN_SHARED_CUSTOMERS)
 
 
 def refund_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with at least four refunded current orders making up half or more of their orders."""
     return signals.refund_abuse(_current(spark, data_dir), MIN_REFUNDS, MIN_REFUND_RATE)
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, spend and customers per card per 10-minute window."""
     return signals.card_velocity(_current(spark, data_dir), WINDOW_MINUTES)
 
 
 def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, spend and cards per customer per 10-minute window."""
     return signals.customer_velocity(_current(spark, data_dir), WINDOW_MINUTES)
 
 
