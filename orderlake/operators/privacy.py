@@ -54,30 +54,25 @@ def erase_lines(lines: DataFrame, parsed_ids: DataFrame, ids: DataFrame, emails:
 def erasure_audit(requests: DataFrame, feed: DataFrame, landing_records: DataFrame) -> DataFrame:
     """Per request: matching feed rows and landing lines (0 when none).
 
-    Records are first counted per (customer id, email) — a small table of
-    identities — and only those counts are matched against the requests.
+    Records of both sources are first counted per (source, customer id,
+    email) — a small table of identities — and only those counts are matched
+    against the requests, by id and by email; a record matching one request
+    both ways counts once.
     """
     req = requests.select("request_id", "customer_id", email_key("customer_email").alias("email"))
-
-    def identities(records: DataFrame) -> DataFrame:
-        return _id_email(records).groupBy("customer_id", "email").agg(F.count(F.lit(1)).alias("n"))
-
-    feed_ids, land_ids = identities(feed), identities(landing_records)
-    all_ids = feed_ids.select("customer_id", "email").unionByName(land_ids.select("customer_id", "email"))
-    # Emails of each request: its own and those of records with its customer id.
-    linked = (req.where(F.col("customer_id").isNotNull()).select("request_id", "customer_id")
-              .join(all_ids, "customer_id").select("request_id", "email"))
-    req_emails = req.select("request_id", "email").unionByName(linked).where(F.col("email").isNotNull()).distinct()
+    ident = (_id_email(feed).withColumn("source", F.lit("feed"))
+             .unionByName(_id_email(landing_records).withColumn("source", F.lit("landing")))
+             .groupBy("source", "customer_id", "email").agg(F.count(F.lit(1)).alias("n")))
     req_ids = req.where(F.col("customer_id").isNotNull()).select("request_id", "customer_id")
-
-    def matched(ident: DataFrame, name: str) -> DataFrame:
-        by_id = ident.join(req_ids, "customer_id").select("request_id", "customer_id", "email", "n")
-        by_email = ident.join(req_emails, "email").select("request_id", "customer_id", "email", "n")
-        pairs = by_id.unionByName(by_email).dropDuplicates(["request_id", "customer_id", "email"])
-        return pairs.groupBy("request_id").agg(F.sum("n").cast("bigint").alias(name))
-
-    out = (requests.select("request_id")
-           .join(matched(feed_ids, "feed_rows"), "request_id", "left")
-           .join(matched(land_ids, "landing_lines"), "request_id", "left"))
+    # Emails of each request: its own and those of records carrying its customer id.
+    linked = req_ids.join(ident.select("customer_id", "email"), "customer_id").select("request_id", "email")
+    req_emails = req.select("request_id", "email").unionByName(linked).where(F.col("email").isNotNull()).distinct()
+    by_id = ident.join(req_ids, "customer_id").select("request_id", "source", "customer_id", "email", "n")
+    by_email = ident.join(req_emails, "email").select("request_id", "source", "customer_id", "email", "n")
+    matched = (by_id.unionByName(by_email).dropDuplicates(["request_id", "source", "customer_id", "email"])
+               .groupBy("request_id")
+               .agg(F.sum(F.when(F.col("source") == "feed", F.col("n"))).cast("bigint").alias("feed_rows"),
+                    F.sum(F.when(F.col("source") == "landing", F.col("n"))).cast("bigint").alias("landing_lines")))
+    out = requests.select("request_id").join(matched, "request_id", "left")
     return out.select("request_id", F.coalesce("feed_rows", F.lit(0)).alias("feed_rows"),
                       F.coalesce("landing_lines", F.lit(0)).alias("landing_lines"))
