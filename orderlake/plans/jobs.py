@@ -214,6 +214,7 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase requested customers from the landed versions; rebuild current orders and gold without them."""
     feed, _, ids, emails = _subjects(spark, data_dir)
     store = _store(spark, "erase_subjects")
+    _erase_lines(spark, data_dir, store, ids, emails)
     kept = privacy.erase(feed, ids, emails)
     store.replace("order_feed", kept)
     remaining = store.read("order_feed")
@@ -222,20 +223,25 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining
 
 
-def erase_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove requested customers' lines from the raw landing files; rewrite only affected files."""
+def _erase_lines(spark: SparkSession, data_dir: str, store: TableStore, ids: DataFrame,
+                 emails: DataFrame) -> DataFrame:
+    """Kept landing lines; the kept lines of every file that lost a line are stored as its rewrite."""
     lines = _lines(spark, data_dir)
-    _, _, ids, emails = _subjects(spark, data_dir)
     r = record_variant("line")
     with_ids = lines.select("*", F.variant_get(r, "$.customer_id", "string").alias("customer_id"),
                             F.variant_get(r, "$.customer_email", "string").alias("customer_email"))
     kept = privacy.erase_lines(lines, with_ids, ids, emails)
     erased = lines.join(kept, ["file_name", "line_no"], "left_anti")
-    store = _store(spark, "erase_landing_lines")
     store.replace("landing_rewrite", kept.join(erased.select("file_name").distinct(), "file_name", "left_semi"))
     return kept.select("file_name", "line_no", "batch", "line")
 
 
+def erase_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove requested customers' lines from the raw landing files; rewrite only affected files."""
+    _, _, ids, emails = _subjects(spark, data_dir)
+    return _erase_lines(spark, data_dir, _store(spark, "erase_landing_lines"), ids, emails)
+
+
 def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per erasure request: matching landed rows and raw lines."""
     return privacy.erasure_audit(_table(configure(spark), data_dir, "erasure_requests"),
@@ -316,9 +322,10 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered current orders and revenue next to gold totals; ``ok`` when they agree."""
-    current = _current(spark, data_dir)
-    return metrics.reconcile(current, metrics.daily_revenue(current))
+    """Delivered current orders and revenue next to gold totals; gold is replaced only when they agree."""
+    store = _store(spark, "gold_reconciliation")
+    pipeline.build_current(store, _feed(spark, data_dir))
+    return pipeline.publish_gold_reconciled(store, store.read(pipeline.CURRENT))
 
 
 def safe_casts(spark: SparkSession, data_dir: str) -> DataFrame:

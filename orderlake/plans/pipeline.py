@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import LANDING_FIELDS, LANDING_SCHEMA, utc_date
-from ..operators.metrics import GOLD_COLUMNS, daily_revenue, refresh_days, touched_days
-from ..operators.quality import enforce_checks, silver_checks
+from ..operators.metrics import GOLD_COLUMNS, daily_revenue, reconcile, refresh_days, touched_days
+from ..operators.quality import ChecksFailed, enforce_checks, silver_checks
 from ..operators.runlog import log_entry
 from ..operators.versions import current_orders, upsert_current
 from ..sources.tables import TableStore
@@ -32,6 +32,7 @@ BRONZE_SCHEMA = (T.StructType(list(LANDING_SCHEMA.fields))
 BRONZE, CURRENT, GOLD, RUN_LOG = "bronze", "current_orders", "gold_daily_revenue", "run_log"
 HIGH_WATER = "bronze_high_water"
 NEXT_CURRENT = "current_orders_next"
+NEXT_GOLD = "gold_daily_revenue_next"
 
 
 def read_bronze(store: TableStore) -> DataFrame:
@@ -112,6 +113,22 @@ def publish_gold(store: TableStore, current: DataFrame, column_classes: DataFram
     return n
 
 
+def publish_gold_reconciled(store: TableStore, current: DataFrame, log=print) -> DataFrame:
+    """Build gold aside, reconcile it with current orders, and replace gold only when they agree.
+
+    Returns the one-row reconciliation. When the totals disagree the run
+    fails and the previous gold stays published.
+    """
+    store.replace(NEXT_GOLD, daily_revenue(current))
+    report = reconcile(current, store.read(NEXT_GOLD))
+    row = report.first()
+    log(("PASS  " if row["ok"] else "FAIL  ") + f"gold_reconciliation  ({row.asDict()})")
+    if not row["ok"]:
+        raise ChecksFailed(f"gold does not reconcile with current orders: {row.asDict()}")
+    store.replace(GOLD, store.read(NEXT_GOLD))
+    return store.spark.createDataFrame([row], report.schema)
+
+
 def run_orders(store: TableStore, records: DataFrame, column_classes: DataFrame,
                run_id: str = "manual", ingested_at: dt.datetime | None = None, log=print) -> DataFrame:
     """One run from landed records to checked gold; returns the published gold."""

@@ -123,3 +123,12 @@ def test_command_line_lists_every_job():
     names = job_names()
     assert {"gold_daily_revenue", "silver_current_orders", "replay_batches", "fraud_signals"} <= set(names)
     assert "landing_records" not in names and "middle_batch" not in names
+
+
+def test_reconcile_flags_gold_that_lost_an_order(spark, feed):
+    from orderlake.operators.metrics import reconcile
+    current = current_orders(feed)
+    gold = daily_revenue(current)
+    assert reconcile(current, gold).first()["ok"]
+    tampered = gold.withColumn("orders", F.when(F.col("orders") > 1, F.col("orders") - 1).otherwise(F.col("orders")))
+    assert not reconcile(current, tampered).first()["ok"]
