@@ -13,8 +13,9 @@ so repeating an interrupted incremental load never stores a line twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,9 +66,10 @@ def log_step(store: TableStore, run_id: str, step: str, rows: int, note: str | N
 def ingest_bronze(store: TableStore, records: DataFrame, run_id: str = "manual",
                   ingested_at: dt.datetime | None = None) -> int:
     """Replace bronze with every landed record plus its ingest time; log the bronze size."""
-    rows = _bronze_rows(records, ingested_at)
+    obs = Observation(f"bronze_rows_{uuid.uuid4().hex[:8]}")
+    rows = _bronze_rows(records, ingested_at).observe(obs, F.count(F.lit(1)).alias("rows"))
     _by_batch(rows).write.mode("overwrite").partitionBy("batch").parquet(store.path(BRONZE))
-    n = read_bronze(store).count()
+    n = obs.get["rows"]
     log_step(store, run_id, "bronze", n, "full reload")
     return n
 
