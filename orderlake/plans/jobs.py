@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from ..functions import (CURRENT_COLUMNS, LANDING_FIELDS, batch_stamp, batch_time, record_variant, safe_amount,
                          safe_instant, utc_date)
 from ..operators import landing_checks, metrics, privacy, quality, runlog, signals, versions
-from ..sources import TableStore, batch_range, configure, parse_lines, run_dir
+from ..sources import TableStore, batch_range, configure, parse_lines, read_or_none, run_dir
 from ..sources.snapshots import SnapshotTable
+from ..streaming.live import FEED_SCHEMA
 from . import pipeline
 
 # Default parameters of the jobs.
@@ -141,7 +142,7 @@ def _split_feed(spark, data_dir):
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batches after the middle batch into current orders built up to it."""
-    feed, x, old, new = _split_feed(spark, data_dir)
+    _, _, old, new = _split_feed(spark, data_dir)
     store = _store(spark, "silver_upsert")
     pipeline.build_current(store, old)
     pipeline.merge_changes(store, new)
@@ -150,7 +151,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh gold after a merge by recomputing only the order days the merge touched."""
-    feed, x, old, new = _split_feed(spark, data_dir)
+    _, _, old, new = _split_feed(spark, data_dir)
     store = _store(spark, "incremental_gold")
     pipeline.build_current(store, old)
     store.replace(pipeline.GOLD, metrics.daily_revenue(store.read(pipeline.CURRENT)))
@@ -167,7 +168,7 @@ def backfill_dates(feed: DataFrame, after: str) -> DataFrame:
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the gold days touched by later batches into a gold built from earlier ones."""
-    feed, x, old, new = _split_feed(spark, data_dir)
+    feed, x, old, _ = _split_feed(spark, data_dir)
     store = _store(spark, "gold_backfill")
     store.replace(pipeline.GOLD, metrics.daily_revenue(versions.current_orders(old)))
     days = backfill_dates(feed, x)
@@ -178,14 +179,19 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild current orders by merging the landed batches one at a time, in batch order.
 
-    Every merge is published as a snapshot named by its batch, which is also
-    the high-water mark: a replay restarted on the same ``root`` continues
-    after the last published batch. Publishing each merge also keeps every
-    plan one merge deep (a merge reads its input twice, so chaining merges
-    unpublished would multiply the work).
+    The feed is first laid out by batch (as bronze is), so each merge reads
+    only its own batch folder. Every merge is published as a snapshot named
+    by its batch, which is also the high-water mark: a replay restarted on
+    the same ``root`` continues after the last published batch. Publishing
+    each merge also keeps every plan one merge deep (a merge reads its input
+    twice, so chaining merges unpublished would multiply the work).
     """
-    feed = _feed(spark, data_dir)
-    snaps = SnapshotTable(spark, root or run_dir(spark, "replay_batches"))
+    work = root or run_dir(spark, "replay_batches")
+    snaps = SnapshotTable(spark, f"{work}/current_orders")
+    by_batch = f"{work}/feed_by_batch"
+    if read_or_none(spark, by_batch) is None:
+        _feed(spark, data_dir).hint("rebalance", "batch").write.partitionBy("batch").parquet(by_batch)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(by_batch)
     mark = snaps.latest_version()
     current = snaps.read(mark) if mark is not None else None
     pending = feed.select("batch").distinct()
