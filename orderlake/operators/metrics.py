@@ -10,17 +10,18 @@ from ..functions import utc_date
 GOLD_COLUMNS = ["order_date", "zone", "orders", "revenue"]
 
 
-def daily_revenue(current: DataFrame) -> DataFrame:
+def daily_revenue(current: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Delivered orders and revenue per UTC order day and zone.
 
     Only rows whose status is exactly ``delivered`` count. NULL days and zones
     are groups of their own; a NULL amount counts as an order but adds nothing,
     and a group of only NULL amounts has NULL revenue. Partial aggregation runs
     before the shuffle on (day, zone), so the shuffle carries one row per group
-    per map task.
+    per map task. ``by`` adds leading grouping columns (for example a
+    snapshot tag, to compute several gold versions in one aggregate).
     """
     return (current.where(F.col("status") == "delivered")
-            .groupBy(utc_date("order_ts").alias("order_date"), "zone")
+            .groupBy(*by, utc_date("order_ts").alias("order_date"), "zone")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")))
 
 
@@ -67,6 +68,30 @@ def restatements(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
                     "old_orders", "new_orders", "old_revenue", "new_revenue", change.alias("change")))
 
 
+def restatements_of_snapshots(tagged: DataFrame, tag: str = "snapshot", old: str = "then",
+                              new: str = "now") -> DataFrame:
+    """Restated (day, zone) figures from current orders of two snapshots tagged in one table.
+
+    Old and new figures are conditional aggregates of one ``groupBy`` on
+    (day, zone), so both gold versions and their comparison take a single
+    aggregation and no join.
+    """
+    is_old, is_new = F.col(tag) == old, F.col(tag) == new
+    g = (tagged.where(F.col("status") == "delivered")
+         .groupBy(utc_date("order_ts").alias("order_date"), "zone")
+         .agg(F.count_if(is_old).alias("_old_n"), F.count_if(is_new).alias("_new_n"),
+              F.sum(F.when(is_old, F.col("amount"))).alias("_old_rev"),
+              F.sum(F.when(is_new, F.col("amount"))).alias("_new_rev")))
+    in_old, in_new = F.col("_old_n") > 0, F.col("_new_n") > 0
+    change = F.when(~in_old, "added").when(~in_new, "removed").otherwise("changed")
+    differs = ~in_old | ~in_new | (F.col("_old_n") != F.col("_new_n")) | ~F.col("_old_rev").eqNullSafe(F.col("_new_rev"))
+    return g.where(differs).select(
+        "order_date", "zone",
+        F.when(in_old, F.col("_old_n")).alias("old_orders"), F.when(in_new, F.col("_new_n")).alias("new_orders"),
+        F.when(in_old, F.col("_old_rev")).alias("old_revenue"), F.when(in_new, F.col("_new_rev")).alias("new_revenue"),
+        change.alias("change"))
+
+
 def reconcile(current: DataFrame, gold: DataFrame) -> DataFrame:
     """One row comparing delivered current orders with gold totals; ``ok`` when both pairs match.
 

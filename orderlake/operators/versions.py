@@ -54,6 +54,29 @@ def current_orders(feed: DataFrame, key: str = "order_id") -> DataFrame:
     return latest_versions(typed.select(*cols), key)
 
 
+def current_orders_then_and_now(feed: DataFrame, as_of_batch: str, key: str = "order_id",
+                                tag: str = "snapshot") -> DataFrame:
+    """Current orders as of ``as_of_batch`` and now, from one grouped pass, told apart by ``tag``.
+
+    One aggregate keeps two maxima per order: over all versions (``now``),
+    and over the versions that landed in batches up to ``as_of_batch``
+    (``then``). Both come out of the same shuffle as two tagged rows.
+    """
+    typed = typed_versions(feed)
+    cols = _present(typed, CURRENT_COLUMNS)
+    typed = typed.select(*cols)
+    order = _present(typed, VERSION_ORDER)
+    rest = [c for c in cols if c != key and c not in order]
+    version = F.struct(*order, *rest)
+    both = typed.groupBy(key).agg(F.max(version).alias("_now"),
+                                  F.max(F.when(F.col("batch") <= F.lit(as_of_batch), version)).alias("_then"))
+    rows = both.select(key, F.explode(F.array(
+        F.struct(F.lit("then").alias("t"), F.col("_then").alias("v")),
+        F.struct(F.lit("now").alias("t"), F.col("_now").alias("v")))).alias("_s")).where(F.col("_s.v").isNotNull())
+    return rows.select(F.col("_s.t").alias(tag),
+                       *[F.col(key) if c == key else F.col(f"_s.v.{c}").alias(c) for c in cols])
+
+
 def upsert_current(current: DataFrame, changes: DataFrame, key: str = "order_id") -> DataFrame:
     """Merge newly landed versions into current orders.
 

@@ -487,11 +487,14 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold figures that changed once the batches after the middle batch landed."""
-    feed, x, old, _ = _split_feed(spark, data_dir)
-    old_gold = metrics.daily_revenue(versions.current_orders(old))
-    new_gold = metrics.daily_revenue(versions.current_orders(feed))
-    return metrics.restatements(old_gold, new_gold)
+    """Gold figures that changed once the batches after the middle batch landed.
+
+    Both snapshots of current orders come from one latest-version pass, and
+    both gold versions with their comparison from one aggregate.
+    """
+    feed = _feed(spark, data_dir)
+    tagged = versions.current_orders_then_and_now(feed, middle_batch(feed))
+    return metrics.restatements_of_snapshots(tagged)
 
 
 # Fraud signals -----------------------------------------------------------------------------
