@@ -159,15 +159,17 @@ def category_variants(feed: DataFrame, columns: tuple[str, ...] = ("zone", "stat
             .select("column_name", "raw_value", "normal_form", "rows"))
 
 
-def conformed_revenue(current: DataFrame) -> DataFrame:
+def conformed_revenue(current: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Daily revenue with zone spellings folded to their normal form (trimmed, NFC, lower-case).
 
     Shown next to the exact-text gold, it sizes what spelling defects move
-    between groups. The normal form is computed once per distinct zone
-    spelling and joined back.
+    between groups. The normal form is computed once per distinct spelling
+    in ``zones`` (a table with a ``zone`` column holding at least every
+    spelling of ``current``, such as the landed feed) and joined back.
     """
     delivered = current.where(F.col("status") == "delivered").withColumn("order_date", utc_date("order_ts"))
-    spellings = (delivered.select("zone").where(F.col("zone").isNotNull()).distinct()
+    source = zones if zones is not None else delivered
+    spellings = (source.select("zone").where(F.col("zone").isNotNull()).distinct()
                  .withColumn("zone_normal", _normal_form("zone")))
     folded = delivered.join(spellings, "zone", "left")
     return (folded.groupBy("order_date", "zone_normal")

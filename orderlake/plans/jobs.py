@@ -455,7 +455,8 @@ def refund_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_conformed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with zone spellings folded to one normal form, and how many spellings merged."""
-    return quality.conformed_revenue(_current(spark, data_dir))
+    feed = _feed(spark, data_dir)
+    return quality.conformed_revenue(versions.current_orders(feed), zones=feed)
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,10 +526,15 @@ def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the fraud-signal table with every shared-card window and refund abuser."""
-    current = _current(spark, data_dir)
+    """Replace the fraud-signal table with every shared-card window and refund abuser.
+
+    Current orders are written once and both signals read them, so the
+    latest-version pick runs a single time.
+    """
+    store = _store(spark, "fraud_signals")
+    store.replace(pipeline.CURRENT, _current(spark, data_dir))
+    current = store.read(pipeline.CURRENT)
     table = signals.fraud_signals(signals.shared_cards(current, WINDOW_MINUTES, MIN_SHARED_CUSTOMERS),
                                   signals.refund_abuse(current, MIN_REFUNDS, MIN_REFUND_RATE))
-    store = _store(spark, "fraud_signals")
     store.replace("fraud_signals", table)
     return store.read("fraud_signals")
