@@ -143,12 +143,13 @@ def _salted_by_batch(df: DataFrame, files_per_batch: int) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, root: str, files_per_batch: int = 1) -> None:
-    """Write a lines table (``batch``, ``line`` and an ordering ``line_no``) as landing text files.
+    """Write a lines table (``batch``, ``file_name``, ``line_no``, ``line``) as landing text files.
 
-    Each batch folder receives at most ``files_per_batch`` files. Lines keep
-    their text byte for byte; within a file they keep ``line_no`` order.
+    Each batch folder receives at most ``files_per_batch`` files. All lines of
+    one source file go to the same output file, in ``line_no`` order, and
+    keep their text byte for byte.
     """
-    salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(files_per_batch)) if files_per_batch > 1 else F.lit(0)
+    salt = F.pmod(F.xxhash64("file_name"), F.lit(files_per_batch)) if files_per_batch > 1 else F.lit(0)
     (
         lines.withColumn("_part", salt)
         .repartition("batch", "_part")

@@ -6,7 +6,6 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from orderlake.functions import batch_stamp, batch_time, email_key, safe_amount, safe_instant, utc_date
 from orderlake.sources import parse_lines, read_landing_or_empty
@@ -76,3 +75,14 @@ def test_parse_lines(spark):
 def test_missing_landing_folder_is_no_data(spark, tmp_path):
     df = read_landing_or_empty(spark, str(tmp_path / "missing"))
     assert df.count() == 0 and "batch" in df.columns
+
+
+def test_lines_written_as_files_read_back_unchanged(spark, tmp_path):
+    from orderlake.sources import read_landing_lines, write_lines
+    # Made-up landing lines of two files in one batch, one with a carriage return.
+    rows = [("20250101T000000Z", f"f{f}.json", n, f'{{"order_id":"{f}-{n}"}}' + ("\r" if n == 2 else ""))
+            for f in (1, 2) for n in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, "batch string, file_name string, line_no long, line string")
+    write_lines(lines, str(tmp_path / "landing"), files_per_batch=2)
+    back = read_landing_lines(spark, str(tmp_path / "landing"))
+    assert sorted((r.batch, r.line) for r in back.collect()) == sorted((r[0], r[3]) for r in rows)
