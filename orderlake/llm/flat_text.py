@@ -1,7 +1,7 @@
 """Documents as slices of one flat byte buffer, so that numpy hashes n-grams and words of many at once.
 
 A text column arrives as Arrow arrays. :func:`flat_runs` cuts an array into runs
-of whole documents of about a megabyte (a longer document is a run of its own),
+of whole documents of about a quarter megabyte (a longer document is a run of its own),
 which bounds the memory of everything computed per byte.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than the six ASCII white-space characters."""
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 UNITS = re.compile(rb" *[^ \n]+| +|\n")
-REMEMBERED = 400_000
-SEARCH_BYTES = 1 << 20
+REMEMBERED = 200_000
+SEARCH_BYTES = 1 << 18
 WINDOW = 1 << 10
 
 
