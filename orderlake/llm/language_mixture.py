@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for language in batch.column("label").unique().to_pylist():
-            own = batch.filter(pa.compute.equal(batch.column("label"), language))
+            own = batch.filter(pc.equal(batch.column("label"), language))
             total = counts.setdefault(language, np.zeros(1 << BITS, np.int64))
             for run in flat_runs(own.column("text")):
                 for _, buckets in run.ngrams(SIZES, BITS, LOWER):

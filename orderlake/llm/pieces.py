@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -231,7 +232,7 @@ class Encoder:
 
 def _slices(texts: pa.Array, most: int = SEARCH_BYTES):
     """Parts of an array of about ``most`` bytes, so that cut texts never fill the memory."""
-    sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
@@ -263,7 +264,7 @@ def decoder(spark: SparkSession, model: PieceModel):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        flat, stops = ids.flatten().to_numpy(), np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(ids), 0))
+        flat, stops = ids.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))
         texts = shared.value
         parts = (b"".join(map(texts.__getitem__, flat[a:b].tolist()))[1:] for a, b in zip([0, *stops.tolist()], stops.tolist()))
         return pa.array([t.decode("utf-8", "replace") for t in parts], pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
