@@ -17,7 +17,7 @@ from .columns import (
     typed_versions,
     utc_date,
 )
-from .records import amount_value, field_type, is_blank, is_record, record_fields, record_variant
+from .records import amount_value, is_blank, record_fields, record_variant
 
 __all__ = [
     "AMOUNT_TYPE",
@@ -31,9 +31,7 @@ __all__ = [
     "batch_stamp",
     "batch_time",
     "email_key",
-    "field_type",
     "is_blank",
-    "is_record",
     "record_fields",
     "record_variant",
     "restricted_class",

@@ -24,6 +24,7 @@ NAN_TEXTS = ["NaN", "+NaN", "-NaN"]
 POSITIVE_INFINITY_TEXTS = ["Infinity", "+Infinity", "INF", "+INF"]
 NEGATIVE_INFINITY_TEXTS = ["-Infinity", "-INF"]
 
+_NUMBER_TEXT = r"^-?[0-9][0-9.eE+-]*$"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -50,16 +51,6 @@ def record_variant(line: Column | str) -> Column:
     return F.when(complete, first)
 
 
-def is_record(line: Column | str) -> Column:
-    """True when a line is exactly one complete JSON object."""
-    return record_variant(line).isNotNull()
-
-
-def field_type(record: Column, field: str) -> Column:
-    """Variant type name of a top-level field (``STRING``, ``BIGINT``, ``OBJECT<…>``, ``VOID``…)."""
-    return F.schema_of_variant(F.variant_get(record, f"$.{field}", "variant"))
-
-
 def amount_value(amount: Column) -> Column:
     """Amount as the declared double from its JSON value (a variant).
 
@@ -83,11 +74,17 @@ _RECORD_STRUCT = "struct<" + ", ".join(
     f"{c}: {'variant' if c == 'amount' else 'string'}" for c in LANDING_FIELDS) + ">"
 
 
-def record_fields(record: Column) -> list[Column]:
+def record_fields(record: Column, line: Column) -> list[Column]:
     """The nine declared fields of a parsed record, aliased; text fields take any JSON value as text.
 
+    A parsed number has lost its trailing zeros and exponent, so the digits of
+    a bare number in a text field are read again from the ``line`` as sent.
+
     Field names match exactly (case matters); missing fields and JSON nulls
     are NULL.
     """
     s = F.variant_get(record, "$", _RECORD_STRUCT)
-    return [(amount_value(s["amount"]) if c == "amount" else s[c]).alias(c) for c in LANDING_FIELDS]
+    sent = F.from_json(line, ", ".join(f"{c} string" for c in LANDING_FIELDS))
+    texts = {c: F.when(s[c].rlike(_NUMBER_TEXT), F.coalesce(sent[c], s[c])).otherwise(s[c])
+             for c in LANDING_FIELDS if c != "amount"}
+    return [(amount_value(s["amount"]) if c == "amount" else texts[c]).alias(c) for c in LANDING_FIELDS]

@@ -25,18 +25,6 @@ def daily_revenue(current: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")))
 
 
-# Daily revenue as Spark SQL over a ``current_orders`` view, for SQL-first pipelines.
-DAILY_REVENUE_SPARK_SQL = """
-SELECT date_from_unix_date(CAST(floor(unix_seconds(order_ts) / 86400) AS INT)) AS order_date,
-       zone,
-       COUNT(*)    AS orders,
-       SUM(amount) AS revenue
-FROM current_orders
-WHERE status = 'delivered'
-GROUP BY 1, zone
-"""
-
-
 def revenue_cube(gold: DataFrame) -> DataFrame:
     """Totals by (day, zone), by day, by zone and overall; ``grouping_id`` tells totals from NULL keys."""
     return (gold.cube("order_date", "zone")
@@ -46,28 +34,6 @@ def revenue_cube(gold: DataFrame) -> DataFrame:
             .select("order_date", "zone", "grouping_id", "orders", "revenue"))
 
 
-def restatements(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
-    """(day, zone) figures that differ between two gold versions: added, removed or changed."""
-    keys = ["order_date", "zone"]
-    o = old_gold.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
-                        F.col("orders").alias("old_orders"), F.col("revenue").alias("old_revenue"),
-                        F.lit(True).alias("_in_old"))
-    n = new_gold.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
-                        F.col("orders").alias("new_orders"), F.col("revenue").alias("new_revenue"),
-                        F.lit(True).alias("_in_new"))
-    cond = [o[f"_o_{k}"].eqNullSafe(n[f"_n_{k}"]) for k in keys]
-    both = o.join(n, cond, "full_outer")
-    change = (F.when(F.col("_in_old").isNull(), "added")
-              .when(F.col("_in_new").isNull(), "removed")
-              .otherwise("changed"))
-    differs = ~(F.col("old_orders").eqNullSafe(F.col("new_orders"))
-                & F.col("old_revenue").eqNullSafe(F.col("new_revenue"))
-                & F.col("_in_old").isNotNull() & F.col("_in_new").isNotNull())
-    return (both.where(differs)
-            .select(*[F.coalesce(f"_n_{k}", f"_o_{k}").alias(k) for k in keys],
-                    "old_orders", "new_orders", "old_revenue", "new_revenue", change.alias("change")))
-
-
 def restatements_of_snapshots(tagged: DataFrame, tag: str = "snapshot", old: str = "then",
                               new: str = "now") -> DataFrame:
     """Restated (day, zone) figures from current orders of two snapshots tagged in one table.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import unicodedata
 
 import pandas as pd
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 
 from ..functions import ORDER_STATUSES, restricted_class, safe_amount, safe_instant, utc_date
 
+log = logging.getLogger(__name__)
+
 # Quarantine rule names, in the order they are reported.
 QUARANTINE_RULES = ["amount_null", "amount_negative", "status_unknown", "customer_missing"]
 
@@ -127,14 +130,13 @@ def silver_checks(current: DataFrame, column_classes: DataFrame, key: str = "ord
     return dupes.unionByName(pii)
 
 
-def enforce_checks(report: DataFrame, log=print) -> list:
-    """Print every check, then raise once naming all failed checks. Returns the report rows."""
+def enforce_checks(report: DataFrame) -> list:
+    """Return the report's rows if every check holds; else raise with the failed ones and their details."""
     rows = report.collect()
-    for r in rows:
-        log(("PASS  " if r["ok"] else "FAIL  ") + r["check_name"] + (f"  ({r['detail']})" if r["detail"] else ""))
-    failed = [r["check_name"] for r in rows if not r["ok"]]
-    if failed:
-        raise ChecksFailed(f"{len(failed)} check(s) failed: {', '.join(failed)}")
+    broken = {r["check_name"]: r["detail"] for r in rows if not r["ok"]}
+    log.info("checked %s", [r["check_name"] for r in rows])
+    if broken:
+        raise ChecksFailed("; ".join(f"{name}: {detail}" for name, detail in broken.items()))
     return rows
 
 

@@ -31,18 +31,18 @@ def latest_entries(log: DataFrame) -> DataFrame:
     return best.select("_e.logged_at", "run_id", "step", "_e.rows", "_e.note")
 
 
-def rows_moved(log: DataFrame, **skew) -> DataFrame:
+def rows_moved(log: DataFrame) -> DataFrame:
     """Per (step, run_id): the latest entry and its rows minus the previous run's rows of that step."""
     latest = latest_entries(log)
-    prev = with_previous(latest, ["step"], [F.col("logged_at"), F.col("run_id")], "rows", "_prev_rows", **skew)
+    prev = with_previous(latest, ["step"], [F.col("logged_at"), F.col("run_id")], "rows", "_prev_rows")
     return prev.select("step", "run_id", "logged_at", "rows",
                        (F.col("rows") - F.col("_prev_rows")).alias("rows_moved"))
 
 
-def run_health(log: DataFrame, as_of: dt.datetime, max_age_seconds: int, **skew) -> DataFrame:
+def run_health(log: DataFrame, as_of: dt.datetime, max_age_seconds: int) -> DataFrame:
     """Per step: last log time, its age at ``as_of``, staleness and counts of runs with no or zero rows."""
     seen = log.where(F.col("logged_at") <= F.lit(as_of))
-    moved = rows_moved(seen, **skew)
+    moved = rows_moved(seen)
     age = F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds(F.col("last_logged_at"))
     return (moved.groupBy("step")
             .agg(F.max("logged_at").alias("last_logged_at"),

@@ -1,92 +1,53 @@
-"""Row numbers and previous-row values within ordered groups, safe for hot keys.
-
-A window ``partitionBy(key).orderBy(...)`` sends every row of one key to one
-task. That is fine for ordinary orders, but one key can hold a large share of
-a feed (all broken records share the NULL order id, a retry storm repeats one
-order). Keys that a sample shows to be hot are therefore numbered differently:
-their rows are range-partitioned on (key, order), numbered within each range
-partition, and shifted by the row counts of the earlier partitions of the same
-key. Only one small row per (hot key, partition) ever meets in one place.
-Correctness never depends on the sample; it only decides which path a key takes.
+"""Row numbers and previous-row values within ordered groups, whatever the size of a group.
+
+A window ``partitionBy(key).orderBy(...)`` sorts all rows of a key in one task, and one
+key can hold a large share of a feed. Here the rows are range-partitioned on (key, order)
+and stored with the number of their range, so both steps below see the same ranges:
+windows run within (key, range), and what a key needs from its earlier ranges (how many
+rows, or the last one) is added from a small table. Ranges are ordered by key first, so
+a key continues in a further range at most once per range; that table therefore has fewer
+rows than there are ranges, and is broadcast.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_PID = "_seq_pid"
-
-
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int, fraction: float = 0.001,
-             max_keys: int = 100) -> list[tuple]:
-    """The (at most ``max_keys``) keys a sample estimates to hold at least ``min_rows`` rows.
-
-    Only the most frequent ``max_keys`` are returned, keeping the split
-    predicate and the per-range tables small; a hot key beyond them simply
-    takes the plain window path, which is still correct.
-    """
-    threshold = max(1.0, min_rows * fraction / 2)
-    sample = df.select(*keys) if fraction >= 1.0 else df.select(*keys).sample(fraction=fraction, seed=17)
-    found = (sample.groupBy(*keys).count().where(F.col("count") >= threshold)
-             .orderBy(F.col("count").desc()).limit(max_keys).collect())
-    return [tuple(r[k] for k in keys) for r in found]
-
-
-def _is_hot(keys: list[str], hot: list[tuple]) -> Column:
-    conds = [reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(keys, values)])
-             for values in hot]
-    return reduce(lambda a, b: a | b, conds)
-
+from ..sources.tables import run_dir
 
-def _split(df, keys, min_rows, hot):
-    if hot is None:
-        hot = hot_keys(df, keys, min_rows)
-    if not hot:
-        return df, None
-    flag = _is_hot(keys, hot)
-    return df.where(~flag), df.where(flag)
+_RANGE = "_range"
 
 
-def _range_partitioned(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn(_PID, F.spark_partition_id())
+def _ranged(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = run_dir(spark, "ranges")
+    df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn(
+        _RANGE, F.spark_partition_id()).write.parquet(path)
+    return spark.read.schema(T.StructType([*df.schema, T.StructField(_RANGE, T.IntegerType())])).parquet(path)
 
 
-def _join_small(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a per-(hot key, partition) table back; NULL keys match NULL keys."""
-    renamed = small.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
-                           *[F.col(c) for c in small.columns if c not in keys])
-    cond = [big[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys]
-    # One row per (hot key, range partition): adaptive execution broadcasts it when it is small,
-    # and a shuffle on (key, partition) spreads even a hot key otherwise.
-    joined = big.join(renamed, on=cond + [big[_PID] == renamed[_PID]], how="left")
-    return joined.drop(renamed[_PID]).drop(*[f"_s_{k}" for k in keys])
+def _add(rows: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the table of continued keys back; NULL keys match NULL keys."""
+    small = F.broadcast(carried.withColumnsRenamed({k: f"_of_{k}" for k in keys}).withColumnRenamed(_RANGE, "_of_range"))
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return rows.join(small, [*same, F.col(_RANGE) == F.col("_of_range")], "left").drop("_of_range", *[f"_of_{k}" for k in keys])
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str,
-                min_rows: int = 1_000_000, hot: list[tuple] | None = None) -> DataFrame:
+def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
     """Add ``name``: 1, 2, 3… per key in ``order``, without gaps or shared numbers."""
-    light, heavy = _split(df, keys, min_rows, hot)
-    numbered = light.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    if heavy is None:
-        return numbered
-    r = _range_partitioned(heavy, keys, order)
-    local = r.withColumn("_seq_local", F.row_number().over(Window.partitionBy(*keys, _PID).orderBy(*order)))
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (r.groupBy(*keys, _PID).count()
-               .withColumn("_seq_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
-               .drop("count"))
-    hot_numbered = (_join_small(local, offsets, keys)
-                    .withColumn(name, (F.col("_seq_local") + F.col("_seq_offset")).cast("int"))
-                    .drop("_seq_local", "_seq_offset", _PID))
-    return numbered.unionByName(hot_numbered)
+    rows = _ranged(df, keys, order)
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (rows.groupBy(*keys, _RANGE).count().withColumn("_before", before).where(F.col("_before") > 0)
+               .select(*keys, _RANGE, "_before"))
+    own = F.row_number().over(Window.partitionBy(*keys, _RANGE).orderBy(*order))
+    return (_add(rows.withColumn(name, own), offsets, keys)
+            .withColumn(name, (F.col(name) + F.coalesce("_before", F.lit(0))).cast("int")).drop("_before", _RANGE))
 
 
-def with_previous(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str,
-                  min_rows: int = 1_000_000, hot: list[tuple] | None = None) -> DataFrame:
+def with_previous(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the previous row of the same key in ``order``.
 
     ``order`` holds plain columns, compared ascending with NULL first, so the
@@ -95,21 +56,12 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], value: st
     is NULL.
     """
     flag = f"has_{name}"
-    w = Window.partitionBy(*keys).orderBy(*order)
-    light, heavy = _split(df, keys, min_rows, hot)
-    out = light.withColumns({name: F.lag(value).over(w), flag: F.row_number().over(w) > 1})
-    if heavy is None:
-        return out
-    r = _range_partitioned(heavy, keys, order)
-    wl = Window.partitionBy(*keys, _PID).orderBy(*order)
-    local = r.withColumns({name: F.lag(value).over(wl), "_seq_first": F.row_number().over(wl) == 1})
-    # The last row of every earlier partition of the same key carries over.
-    order_struct = F.struct(*order, F.col(value).alias("_v"))
-    last = r.groupBy(*keys, _PID).agg(F.max(order_struct).alias("_last"))
-    before = Window.partitionBy(*keys).orderBy(_PID)
-    carry = last.withColumn("_carry", F.lag("_last").over(before)).select(*keys, _PID, "_carry")
-    hot_out = (_join_small(local, carry, keys)
-               .withColumn(flag, ~F.col("_seq_first") | F.col("_carry").isNotNull())
-               .withColumn(name, F.when(F.col("_seq_first"), F.col("_carry._v")).otherwise(F.col(name)))
-               .drop("_seq_first", "_carry", _PID))
-    return out.unionByName(hot_out)
+    rows = _ranged(df, keys, order)
+    last = rows.groupBy(*keys, _RANGE).agg(F.max(F.struct(*order, F.col(value).alias("_value"))).alias("_last"))
+    carried = (last.withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_RANGE)))
+               .where(F.col("_last").isNotNull()))
+    own = Window.partitionBy(*keys, _RANGE).orderBy(*order, value)
+    local = rows.withColumns({name: F.lag(value).over(own), flag: F.row_number().over(own) > 1})
+    return (_add(local, carried, keys)
+            .withColumn(name, F.when(F.col(flag), F.col(name)).otherwise(F.col("_last._value")))
+            .withColumn(flag, F.col(flag) | F.col("_last").isNotNull()).drop("_last", _RANGE))

@@ -29,14 +29,14 @@ def shared_cards(current: DataFrame, width_minutes: int = 10, min_customers: int
 
 
 def shared_cards_approx(current: DataFrame, width_minutes: int = 10, min_customers: int = 6,
-                        rsd: float = 0.01) -> DataFrame:
-    """Like :func:`shared_cards` with a HyperLogLog++ estimate of distinct customers.
+                        precision: int = 16) -> DataFrame:
+    """Like :func:`shared_cards` with an estimate of distinct customers from a sketch.
 
-    The sketch merges partially before the shuffle, so no per-window set of
-    customers is ever built; ``rsd`` is its relative standard deviation.
+    The sketch merges partially before the shuffle and stays a few bytes while
+    a window has few customers. It keeps 2 ** ``precision`` registers at most.
     """
     w = _per_window(current, "card_id", width_minutes,
-                    F.approx_count_distinct("customer_id", rsd).alias("customers_estimate"),
+                    F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)), F.lit(0)).alias("customers_estimate"),
                     F.count(F.lit(1)).alias("orders"))
     return (w.where(F.col("customers_estimate") >= min_customers)
             .select("card_id", "window_start", "window_end", "customers_estimate", "orders"))

@@ -120,9 +120,9 @@ def version_order_asc(df: DataFrame) -> list[Column]:
         F.col(c) for c in ("updated_at", "order_ts", "amount", "customer_email") if c in df.columns]
 
 
-def rank_versions(feed: DataFrame, key: str = "order_id", **skew) -> DataFrame:
+def rank_versions(feed: DataFrame, key: str = "order_id") -> DataFrame:
     """Every landed row with ``version_rank``: 1 for the latest version of its order, counting up."""
-    return number_rows(feed, [key], version_order_desc(feed), "version_rank", **skew)
+    return number_rows(feed, [key], version_order_desc(feed), "version_rank")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -153,10 +153,10 @@ def resend_profile(feed: DataFrame) -> DataFrame:
             .withColumn("resends", F.col("rows") - F.col("payloads")))
 
 
-def status_transitions(feed: DataFrame, key: str = "order_id", **skew) -> DataFrame:
+def status_transitions(feed: DataFrame, key: str = "order_id") -> DataFrame:
     """Counts of (from_status, to_status) over successive versions of each order, oldest first."""
     rows = feed.where(F.col(key).isNotNull())
-    prev = with_previous(rows, [key], version_order_asc(rows), "status", "from_status", **skew)
+    prev = with_previous(rows, [key], version_order_asc(rows), "status", "from_status")
     changed = F.col("has_from_status") & ~F.col("from_status").eqNullSafe(F.col("status"))
     return (prev.where(changed)
             .groupBy("from_status", F.col("status").alias("to_status"))

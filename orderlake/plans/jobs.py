@@ -254,22 +254,25 @@ def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _feed(spark, data_dir), _landing_records(spark, data_dir))
 
 
-def retain_cutoff(feed: DataFrame, keep_days: int) -> str | None:
-    """Stamp ``keep_days`` before the newest batch's time."""
-    row = feed.agg(F.max(batch_time("batch")).alias("t")).select(
+def retain_cutoff(feed: DataFrame, keep_days: int, as_of: dt.datetime | None = None) -> str | None:
+    """Stamp ``keep_days`` before ``as_of``, or before the newest batch's time when no time is given."""
+    row = feed.agg((F.lit(as_of).cast("timestamp") if as_of else F.max(batch_time("batch"))).alias("t")).select(
         batch_stamp(F.col("t") - F.make_interval(days=F.lit(keep_days))).alias("c")).first()
     return row["c"]
 
 
-def retain_batches(spark: SparkSession, data_dir: str, keep_days: int = RETAIN_KEEP_DAYS) -> DataFrame:
-    """Keep the landed batches within ``keep_days`` of the newest batch; rewrite bronze with only those.
+def retain_batches(spark: SparkSession, data_dir: str, keep_days: int = RETAIN_KEEP_DAYS,
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """Keep the landed batches within ``keep_days`` of ``as_of`` (the newest batch if not given) in bronze.
+
+    Without any readable batch stamp there is no cutoff, and everything is kept.
 
     The batch filter is a plain predicate on ``batch`` and reaches the scan.
     """
     feed = _feed(spark, data_dir)
-    cutoff = retain_cutoff(feed, keep_days)
+    cutoff = retain_cutoff(feed, keep_days, as_of)
     store = _store(spark, "retain_batches")
-    store.replace(pipeline.BRONZE, feed.where(F.col("batch") >= F.lit(cutoff)))
+    store.replace(pipeline.BRONZE, feed if cutoff is None else feed.where(F.col("batch") >= F.lit(cutoff)))
     return store.read(pipeline.BRONZE)
 
 
@@ -285,16 +288,14 @@ def _current(spark, data_dir):
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write quarantined current orders with reasons and the good ones as separate tables.
-
-    One pass writes both: rows are tagged and written partitioned by their
-    outcome, giving ``outcome=quarantine`` and ``outcome=good`` folders.
-    """
+    """Write quarantined current orders with reasons and the good ones as separate tables."""
     store = _store(spark, "quarantine")
     flagged = quality.quarantine_reasons(_current(spark, data_dir))
-    outcome = F.when(F.size("reasons") > 0, "quarantine").otherwise("good")
-    flagged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(store.path("orders_checked"))
-    return spark.read.parquet(store.path("orders_checked") + "/outcome=quarantine")
+    store.replace("orders_checked", flagged)
+    checked = store.read("orders_checked")
+    store.replace("orders_good", checked.where(F.size("reasons") == 0).drop("reasons"))
+    store.replace("orders_quarantined", checked.where(F.size("reasons") > 0))
+    return store.read("orders_quarantined")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +364,11 @@ def run_health(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = N
     log = _log(spark, data_dir)
     if as_of is None:
         as_of = log.agg(F.max("logged_at")).first()[0]
-    return runlog.run_health(log, as_of, max_age_seconds)
+    store = _store(spark, "run_health")
+    store.replace("run_health", runlog.run_health(log, as_of, max_age_seconds))
+    health = store.read("run_health")
+    store.append("alerts", health.where("stale").select("step", "last_logged_at", "age_seconds"))
+    return health
 
 
 def retried_steps(spark: SparkSession, data_dir: str) -> DataFrame:

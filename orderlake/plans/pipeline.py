@@ -13,9 +13,8 @@ so repeating an interrupted incremental load never stores a line twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +37,7 @@ NEXT_GOLD = "gold_daily_revenue_next"
 
 def read_bronze(store: TableStore) -> DataFrame:
     """Bronze in its column order; the batch partition column is read as text."""
-    df = store.spark.read.schema(BRONZE_SCHEMA).parquet(store.path(BRONZE))
+    df = store.spark.read.schema(BRONZE_SCHEMA).parquet(store.location(BRONZE))
     return df.select(*BRONZE_COLUMNS)
 
 
@@ -66,11 +65,8 @@ def log_step(store: TableStore, run_id: str, step: str, rows: int, note: str | N
 def ingest_bronze(store: TableStore, records: DataFrame, run_id: str = "manual",
                   ingested_at: dt.datetime | None = None) -> int:
     """Replace bronze with every landed record plus its ingest time; log the bronze size."""
-    obs = Observation(f"bronze_rows_{uuid.uuid4().hex[:8]}")
-    rows = _bronze_rows(records, ingested_at).observe(obs, F.count(F.lit(1)).alias("rows"))
-    _by_batch(rows).write.mode("overwrite").partitionBy("batch").parquet(store.path(BRONZE))
-    n = obs.get["rows"]
-    log_step(store, run_id, "bronze", n, "full reload")
+    n = store.replace(BRONZE, _by_batch(_bronze_rows(records, ingested_at)), partition_by=("batch",))
+    log_step(store, run_id, "bronze", n, f"replaced bronze with {n} landed records")
     return n
 
 
@@ -89,7 +85,7 @@ def ingest_bronze_incremental(store: TableStore, records: DataFrame, high_water:
     new = records if high_water is None else records.where(F.col("batch") > F.lit(high_water))
     rows = _bronze_rows(new, ingested_at)
     (_by_batch(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(store.path(BRONZE)))
+     .partitionBy("batch").parquet(store.location(BRONZE)))
     stored = read_bronze(store)
     if high_water is not None:
         stored = stored.where(F.col("batch") > F.lit(high_water))
@@ -102,20 +98,20 @@ def ingest_bronze_incremental(store: TableStore, records: DataFrame, high_water:
 def build_current(store: TableStore, landed: DataFrame, run_id: str = "manual") -> int:
     """Replace the current-orders table from landed versions; log its size."""
     n = store.replace(CURRENT, current_orders(landed))
-    log_step(store, run_id, "silver", n, "full rebuild, latest per order")
+    log_step(store, run_id, "silver", n, f"kept one version of each of {n} orders")
     return n
 
 
 def publish_gold(store: TableStore, current: DataFrame, column_classes: DataFrame,
-                 run_id: str = "manual", log=print) -> int:
+                 run_id: str = "manual") -> int:
     """Check current orders, then replace gold in one write; nothing is published on failure."""
-    enforce_checks(silver_checks(current, column_classes), log=log)
+    enforce_checks(silver_checks(current, column_classes))
     n = store.replace(GOLD, daily_revenue(current))
-    log_step(store, run_id, "gold", n, "daily revenue by zone")
+    log_step(store, run_id, "gold", n, f"published {n} day and zone totals")
     return n
 
 
-def publish_gold_reconciled(store: TableStore, current: DataFrame, log=print) -> DataFrame:
+def publish_gold_reconciled(store: TableStore, current: DataFrame) -> DataFrame:
     """Build gold aside, reconcile it with current orders, and replace gold only when they agree.
 
     Returns the one-row reconciliation. When the totals disagree the run
@@ -124,7 +120,6 @@ def publish_gold_reconciled(store: TableStore, current: DataFrame, log=print) ->
     store.replace(NEXT_GOLD, daily_revenue(current))
     report = reconcile(current, store.read(NEXT_GOLD))
     row = report.first()
-    log(("PASS  " if row["ok"] else "FAIL  ") + f"gold_reconciliation  ({row.asDict()})")
     if not row["ok"]:
         raise ChecksFailed(f"gold does not reconcile with current orders: {row.asDict()}")
     store.replace(GOLD, store.read(NEXT_GOLD))
@@ -132,17 +127,17 @@ def publish_gold_reconciled(store: TableStore, current: DataFrame, log=print) ->
 
 
 def run_orders(store: TableStore, records: DataFrame, column_classes: DataFrame,
-               run_id: str = "manual", ingested_at: dt.datetime | None = None, log=print) -> DataFrame:
+               run_id: str = "manual", ingested_at: dt.datetime | None = None) -> DataFrame:
     """One run from landed records to checked gold; returns the published gold."""
     ingest_bronze(store, records, run_id, ingested_at)
     build_current(store, read_bronze(store), run_id)
-    publish_gold(store, store.read(CURRENT), column_classes, run_id, log)
+    publish_gold(store, store.read(CURRENT), column_classes, run_id)
     return store.read(GOLD)
 
 
 def merge_changes(store: TableStore, changes: DataFrame) -> int:
     """Merge newly landed versions into the stored current orders (repeat-safe)."""
-    return store.replace(CURRENT, upsert_current(store.read(CURRENT), changes), reads_target=True)
+    return store.replace(CURRENT, upsert_current(store.read(CURRENT), changes))
 
 
 def refresh_gold(store: TableStore, before: DataFrame, after: DataFrame, changes: DataFrame) -> int:
@@ -152,7 +147,7 @@ def refresh_gold(store: TableStore, before: DataFrame, after: DataFrame, changes
     that are not replaced in between (see :func:`merge_and_refresh_gold`).
     """
     days = touched_days(before, after, changes)
-    return store.replace(GOLD, refresh_days(store.read(GOLD), after, days), reads_target=True)
+    return store.replace(GOLD, refresh_days(store.read(GOLD), after, days))
 
 
 def merge_and_refresh_gold(store: TableStore, changes: DataFrame) -> int:
@@ -175,7 +170,7 @@ def backfill_days(store: TableStore, landed: DataFrame, days: DataFrame) -> int:
     d = days.select("order_date").distinct()
     current = current_orders(landed)
     mine = current.join(d, utc_date(current["order_ts"]).eqNullSafe(d["order_date"]), "left_semi")
-    return store.replace(GOLD, refresh_days(store.read(GOLD), mine, d), reads_target=True)
+    return store.replace(GOLD, refresh_days(store.read(GOLD), mine, d))
 
 
 def gold_of_days(gold: DataFrame, days: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import LANDING_FIELDS, LANDING_SCHEMA, is_blank, record_fields, record_variant
 
@@ -25,14 +26,20 @@ def read_landing_lines(
 ) -> DataFrame:
     """Lines of the landing files: ``batch``, ``file_name`` (full path) and ``line``.
 
-    ``from_batch`` and ``to_batch`` bound the batch stamps inclusively; they are
-    partition filters, so folders outside the range are neither listed nor read.
+    ``from_batch`` and ``to_batch`` bound the batch stamps inclusively. With a bound,
+    only the names of the batch folders are listed, and Spark gets the folders in range.
     """
+    paths = [root]
+    if from_batch is not None or to_batch is not None:
+        paths = [p for stamp, p in batch_folders(spark, root)
+                 if (from_batch is None or stamp >= from_batch) and (to_batch is None or stamp <= to_batch)]
+        if not paths:
+            return spark.createDataFrame([], "batch string, file_name string, line string")
     df = (
         spark.read.schema("value string, batch string")
         .option("lineSep", "\n")
         .option("basePath", root)
-        .text(root)
+        .text(paths)
         .select(
             F.col("batch").cast("string").alias("batch"),
             F.col("_metadata.file_path").alias("file_name"),
@@ -42,6 +49,14 @@ def read_landing_lines(
     return df.where(batch_range(F.col("batch"), from_batch, to_batch))
 
 
+def batch_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """(stamp, path) of every batch folder directly under ``root``, without listing the files inside."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [(f.getPath().getName(), f.getPath().toString()) for f in found if f.isDirectory()]
+    return sorted((name.removeprefix("batch="), path) for name, path in names if name.startswith("batch="))
+
+
 def batch_range(batch: Column, from_batch: str | None, to_batch: str | None) -> Column:
     """Inclusive stamp range on a batch column; a NULL bound leaves that end open."""
     cond = F.lit(True)
@@ -66,7 +81,7 @@ def parse_lines(lines: DataFrame, source_root: str | None = None, line_col: str
     if source_root:
         src = F.concat(F.lit(source_root.rstrip("/") + "/"), src)
     return lines.where(~is_blank(F.col(line_col))).select(
-        *[c for c in record_fields(rec)], F.col("batch"), src.alias("source_file")
+        *[c for c in record_fields(rec, F.col(line_col))], F.col("batch"), src.alias("source_file")
     )
 
 
@@ -79,7 +94,7 @@ def read_landing(
 
 def empty_records(spark: SparkSession) -> DataFrame:
     """No records, with the landing schema plus ``batch`` and ``source_file``."""
-    schema = LANDING_SCHEMA.add("batch", "string").add("source_file", "string")
+    schema = T.StructType([*LANDING_SCHEMA, *(T.StructField(c, T.StringType()) for c in ("batch", "source_file"))])
     return spark.createDataFrame([], schema)
 
 

@@ -1,13 +1,13 @@
 """Path-based tables, the run workspace and the session settings jobs rely on.
 
-Tables are Parquet folders under one root. Spark cannot overwrite a folder it
-is still reading, so a replacement of a table by a query over that same table
-is first written to a staging folder of this run and then copied over the
-target; the copy is the only step that is not atomic.
+Tables are Parquet folders under one root. Replacing a table writes a new version
+beside the old one and then records it as the newest, so readers always find a
+complete table.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,31 +64,31 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def location(self, name: str) -> str:
+        """The folder of a table's newest complete version, or its own folder when it was only appended to."""
+        versions = read_or_none(self.spark, f"{self.path(name)}/_versions")
+        newest = None if versions is None else versions.agg(F.max("version")).first()[0]
+        return self.path(name) if newest is None else f"{self.path(name)}/v={newest}"
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        return self.spark.read.format(self.fmt).load(self.location(name))
 
     def read_or_none(self, name: str) -> DataFrame | None:
-        return read_or_none(self.spark, self.path(name), self.fmt)
+        return read_or_none(self.spark, self.location(name), self.fmt)
 
-    def replace(self, name: str, df: DataFrame, reads_target: bool = False) -> int:
+    def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Replace a table's rows and schema; returns the number of rows written.
 
-        Pass ``reads_target=True`` when ``df`` reads the table it replaces: the
-        rows are then written to a staging folder of this run first and copied
-        over the target from there (Spark refuses to overwrite a folder that
-        the same query reads, so forgetting the flag fails instead of losing
-        rows).
+        The rows go into a new folder, and readers switch to it only once it is
+        complete: a write that fails leaves the table as it was, and ``df`` may
+        read the table that it replaces. Older versions stay in place.
         """
         obs = Observation(f"replace_{name}_{uuid.uuid4().hex[:8]}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if reads_target:
-            staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-            counted.write.format(self.fmt).mode("overwrite").save(staging)
-            rows = obs.get["rows"]
-            staged = self.spark.read.format(self.fmt).load(staging)
-            staged.write.format(self.fmt).mode("overwrite").save(self.path(name))
-            return rows
-        counted.write.format(self.fmt).mode("overwrite").save(self.path(name))
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).partitionBy(*partition_by)
+         .save(f"{self.path(name)}/v={version}"))
+        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(
+            f"{self.path(name)}/_versions")
         return obs.get["rows"]
 
     def materialize_sql(self, name: str, query: str, views: dict[str, DataFrame] | None = None) -> int:
@@ -105,6 +105,6 @@ class TableStore:
         """Append rows, creating the table on first use; returns the number of rows appended."""
         obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).mode("append").save(
-            self.path(name)
+            self.location(name)
         )
         return obs.get["rows"]

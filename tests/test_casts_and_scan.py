@@ -86,3 +86,11 @@ def test_lines_written_as_files_read_back_unchanged(spark, tmp_path):
     write_lines(lines, str(tmp_path / "landing"), files_per_batch=2)
     back = read_landing_lines(spark, str(tmp_path / "landing"))
     assert sorted((r.batch, r.line) for r in back.collect()) == sorted((r[0], r[3]) for r in rows)
+
+
+def test_bare_numbers_in_text_fields_keep_their_digits(spark):
+    from orderlake.sources import parse_lines
+    lines = spark.createDataFrame([('{"customer_id":12.50,"zone":1e3,"order_id":"7.10","card_id":8,"amount":2.50}', "b", "f")],
+                                  "line string, batch string, file_name string")
+    row = parse_lines(lines).first()
+    assert (row.customer_id, row.zone, row.order_id, row.card_id, row.amount) == ("12.50", "1e3", "7.10", "8", 2.5)

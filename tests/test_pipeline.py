@@ -38,10 +38,10 @@ def _rows(df):
 def test_end_to_end_logs_every_step_and_reruns_cleanly(spark, landing, feed):
     store = TableStore(spark, run_dir(spark, "test_e2e"))
     records = read_landing(spark, landing)
-    gold = pipeline.run_orders(store, records, _classes(spark), run_id="r1", log=lambda *_: None)
+    gold = pipeline.run_orders(store, records, _classes(spark), run_id="r1")
     want = _rows(daily_revenue(current_orders(feed)))
     assert _rows(gold) == want
-    pipeline.run_orders(store, records, _classes(spark), run_id="r2", log=lambda *_: None)
+    pipeline.run_orders(store, records, _classes(spark), run_id="r2")
     assert _rows(store.read(pipeline.GOLD)) == want
     log = store.read(pipeline.RUN_LOG)
     steps = {(r.run_id, r.step): r.rows for r in log.collect()}
@@ -53,13 +53,10 @@ def test_end_to_end_logs_every_step_and_reruns_cleanly(spark, landing, feed):
 def test_failed_check_publishes_nothing(spark, landing):
     store = TableStore(spark, run_dir(spark, "test_fail"))
     records = read_landing(spark, landing)
-    pipeline.run_orders(store, records, _classes(spark), log=lambda *_: None)
+    pipeline.run_orders(store, records, _classes(spark))
     before = _rows(store.read(pipeline.GOLD))
-    reported = []
-    with pytest.raises(ChecksFailed, match="no_personal_columns"):
-        pipeline.run_orders(store, records, _classes(spark, ("customer_email", "ZONE")), log=reported.append)
-    assert any(r.startswith("FAIL  no_personal_columns") for r in reported)
-    assert any(r.startswith("PASS  unique_order_id") for r in reported)
+    with pytest.raises(ChecksFailed, match="no_personal_columns: zone"):
+        pipeline.run_orders(store, records, _classes(spark, ("customer_email", "ZONE")))
     assert _rows(store.read(pipeline.GOLD)) == before
 
 
@@ -110,12 +107,62 @@ def test_backfill_replaces_only_chosen_days(spark, feed):
         stale.where(~F.col("order_date").isin(list(chosen)) | F.col("order_date").isNull()))
 
 
-def test_gold_from_spark_sql_equals_dataframe_gold(spark, feed):
-    from orderlake.operators.metrics import DAILY_REVENUE_SPARK_SQL
-    store = TableStore(spark, run_dir(spark, "test_sql_gold"))
-    current = current_orders(feed)
-    store.materialize_sql("gold_sql", DAILY_REVENUE_SPARK_SQL, {"current_orders": current})
-    assert _rows(store.read("gold_sql")) == _rows(daily_revenue(current))
+def test_table_from_sql_counts_and_stores_the_query_result(spark):
+    store = TableStore(spark, run_dir(spark, "test_sql"))
+    orders = spark.createDataFrame([("Z1", 3), ("Z1", 4), ("Z2", 5)], "zone string, n int")
+    assert store.materialize_sql("per_zone", "SELECT zone, max(n) AS top FROM made_up GROUP BY zone", {"made_up": orders}) == 2
+    assert _rows(store.read("per_zone")) == [("Z1", 4), ("Z2", 5)]
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    store = TableStore(spark, run_dir(spark, "test_lost"))
+    store.replace("t", spark.range(3))
+    breaks = spark.range(1000).select(F.when(F.col("id") < 990, F.col("id")).otherwise(
+        F.raise_error("made up for the test").cast("long")).alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        store.replace("t", breaks)
+    assert store.read("t").count() == 3
+    store.replace("t", store.read("t").where("id > 0"))
+    assert _rows(store.read("t")) == [(1,), (2,)]
+
+
+def test_only_batch_folders_in_range_are_read(spark, landing):
+    from orderlake.sources import read_landing_lines
+    stamps = [r[0] for r in read_landing_lines(spark, landing).select("batch").distinct().orderBy("batch").collect()]
+    files = read_landing_lines(spark, landing, stamps[1], stamps[2]).inputFiles()
+    assert {f.split("batch=")[1].split("/")[0] for f in files} == set(stamps[1:3])
+    assert read_landing_lines(spark, landing, "9", None).count() == 0
+
+
+def _orders(spark, folder, rows):
+    schema = ("order_id string, customer_id string, customer_email string, card_id string, zone string, amount double, "
+              "status string, order_ts string, updated_at string, batch string, source_file string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/order_feed.parquet")
+
+
+def test_quarantine_of_clean_bad_and_no_orders(spark):
+    from orderlake.plans import jobs
+    good = ("o1", "C1", None, "K1", "Z", 1.0, "placed", "2025-01-01T00:00:00Z", "2025-01-01T00:00:00Z", "20250101T000000Z", "f")
+    bad = ("o2", None, None, "K1", "Z", -1.0, "odd", "2025-01-01T00:00:00Z", "2025-01-01T00:00:00Z", "20250101T000000Z", "f")
+    for rows, want in (([good], []), ([], []), ([good, bad], [["amount_negative", "status_unknown", "customer_missing"]])):
+        folder = run_dir(spark, "test_quarantine")
+        _orders(spark, folder, rows)
+        found = jobs.quarantine(spark, folder)
+        assert found.columns[-1] == "reasons" and [r.reasons for r in found.collect()] == want
+
+
+def test_retention_by_given_time_and_without_stamps(spark):
+    import datetime as dt
+    from orderlake.plans import jobs
+    row = ("o1", "C1", None, "K1", "Z", 1.0, "placed", None, None)
+    folder = run_dir(spark, "test_retention")
+    _orders(spark, folder, [(*row, "20250101T000000Z", "f"), (*row, "20250301T000000Z", "f")])
+    kept = jobs.retain_batches(spark, folder, keep_days=30, as_of=dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc))
+    assert [r.batch for r in kept.collect()] == ["20250301T000000Z"]
+    assert jobs.retain_batches(spark, folder, keep_days=1, as_of=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)).count() == 0
+    folder = run_dir(spark, "test_retention")
+    _orders(spark, folder, [(*row, "no stamp", "f")])
+    assert jobs.retain_batches(spark, folder).count() == 1
 
 
 def test_command_line_lists_every_job():

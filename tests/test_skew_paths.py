@@ -1,70 +1,57 @@
-"""Hot keys take the range-partitioned path; its results equal the plain window's."""
+"""Row numbers and previous rows equal the plain window, for one huge key as for many small ones."""
 
 from __future__ import annotations
 
-import random
-
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.runlog import rows_moved
-from orderlake.operators.sequence import hot_keys, number_rows, with_previous
-from orderlake.operators.versions import rank_versions, status_transitions
-
-
-def _feed(spark, n=400, seed=3):
-    rnd = random.Random(seed)
-    rows = []
-    for i in range(n):
-        oid = None if i % 3 == 0 else ("HOT" if i % 3 == 1 else f"o{rnd.randrange(40)}")
-        rows.append((oid, f"C{rnd.randrange(5)}", None, f"K{rnd.randrange(5)}", f"Z{rnd.randrange(3)}",
-                     rnd.choice([1.0, 2.5, None, 7.25]), rnd.choice(["placed", "delivered", "refunded", None]),
-                     "2025-01-01T10:00:00Z", f"2025-01-0{rnd.randrange(1, 9)}T1{rnd.randrange(10)}:00:00Z",
-                     f"2025010{rnd.randrange(1, 9)}T013000Z", f"f{rnd.randrange(3)}.json"))
-    schema = ("order_id string, customer_id string, customer_email string, card_id string, zone string, "
-              "amount double, status string, order_ts string, updated_at string, batch string, source_file string")
-    return spark.createDataFrame(rows, schema).repartition(5)
-
-
-def _rows(df, cols):
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()),
-                  key=lambda row: tuple((v is None, str(v)) for v in row))
-
-
-def test_hot_keys_found_by_full_sample(spark):
-    keys = hot_keys(_feed(spark), ["order_id"], min_rows=100, fraction=1.0)
-    assert set(keys) == {(None,), ("HOT",)}
-
-
-def test_rank_versions_hot_path_equals_window(spark):
-    f = _feed(spark)
-    plain = rank_versions(f, hot=[])
-    split = rank_versions(f, hot=[(None,), ("HOT",)])
-    cols = f.columns + ["version_rank"]
-    assert _rows(plain, cols) == _rows(split, cols)
-    ranks = split.where(F.col("order_id") == "HOT").select("version_rank").collect()
-    assert sorted(r[0] for r in ranks) == list(range(1, len(ranks) + 1))
-
-
-def test_transitions_hot_path_equals_window(spark):
-    f = _feed(spark)
-    cols = ["from_status", "to_status", "transitions"]
-    assert _rows(status_transitions(f, hot=[]), cols) == _rows(status_transitions(f, hot=[("HOT",)]), cols)
-
-
-def test_rows_moved_with_every_step_hot(spark):
-    rnd = random.Random(5)
-    import datetime as dt
-    log = spark.createDataFrame(
-        [(dt.datetime(2025, 1, 1) + dt.timedelta(minutes=rnd.randrange(10_000)), f"r{i % 60}", rnd.choice(["bronze", "silver"]),
-          rnd.randrange(5), None) for i in range(300)],
-        "logged_at timestamp, run_id string, step string, rows bigint, note string").repartition(4)
-    cols = ["step", "run_id", "logged_at", "rows", "rows_moved"]
-    assert _rows(rows_moved(log, hot=[]), cols) == _rows(rows_moved(log, hot=[("bronze",), ("silver",)]), cols)
-
-
-def test_number_rows_and_previous_on_one_hot_key(spark):
-    df = spark.range(0, 1000).select(F.lit("k").alias("k"), (F.col("id") * 7 % 1000).alias("v")).repartition(7)
-    n = number_rows(df, ["k"], [F.col("v")], "n", hot=[("k",)])
-    assert all(r.n == r.v + 1 for r in n.collect())
-    p = with_previous(df, ["k"], [F.col("v")], "v", "prev", hot=[("k",)])
-    assert all((r.prev == r.v - 1) and (r.has_prev == (r.v > 0)) for r in p.collect() if r.v > 0)
+from orderlake.operators.sequence import number_rows, with_previous
+from orderlake.operators.signals import shared_cards_approx
+from orderlake.operators.versions import rank_versions
+
+
+@pytest.fixture
+def no_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    yield
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_one_key_with_a_million_rows(spark, no_exchange_reuse):
+    n = 1_000_000
+    rows = spark.range(n).select(F.lit("k").alias("k"), (F.col("id") * 7919 % n).alias("v"), F.current_timestamp().alias("at"))
+    numbered = number_rows(rows.repartition(7), ["k"], [F.col("v")], "n")
+    assert numbered.where("n <> v + 1").count() == 0 and numbered.count() == n
+    previous = with_previous(rows.repartition(7), ["k"], [F.col("v")], "v", "prev")
+    assert previous.where("(v > 0 and (prev is null or prev <> v - 1 or not has_prev)) or (v = 0 and has_prev)").count() == 0
+
+
+def test_many_keys_with_nulls_and_ties(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5).alias("k"), (F.col("id") % 11).alias("a"), "id")
+    order = [F.col("a"), F.col("id")]
+    plain = rows.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(map(str, plain.collect())) == sorted(map(str, number_rows(rows, ["k"], order, "n").collect()))
+    lagged = rows.withColumn("p", F.lag("a").over(Window.partitionBy("k").orderBy(*order)))
+    found = with_previous(rows, ["k"], order, "a", "p").drop("has_p")
+    assert sorted(map(str, lagged.collect())) == sorted(map(str, found.collect()))
+
+
+def test_version_ranks_of_one_order_have_no_gaps(spark):
+    text = [F.lit("x").alias(c) for c in ("customer_id", "customer_email", "card_id", "zone", "status", "order_ts", "source_file")]
+    feed = spark.range(200_000).select(F.lit("one").alias("order_id"), *text, F.col("id").cast("double").alias("amount"),
+                                       F.lit("2025-01-01T00:00:00Z").alias("updated_at"),
+                                       (F.col("id") % 50).cast("string").alias("batch"), F.current_timestamp().alias("ingested_at"))
+    ranks = rank_versions(feed).agg(F.count_distinct("version_rank"), F.min("version_rank"), F.max("version_rank")).first()
+    assert tuple(ranks) == (200_000, 1, 200_000)
+
+
+def test_card_estimates_stay_within_five_percent(spark):
+    sizes = spark.range(20_000).select("id", F.when(F.col("id") % 4000 == 0, 3000).otherwise(F.col("id") % 13 + 7).alias("size"))
+    orders = sizes.select(F.concat(F.lit("K"), "id").alias("card_id"), "size",
+                          F.explode(F.sequence(F.lit(1), F.col("size").cast("int"))).alias("c")).select(
+        "card_id", "size", F.concat_ws("-", "card_id", "c").alias("customer_id"),
+        F.lit("2025-01-01 00:00:00").cast("timestamp").alias("order_ts"), F.lit(1).cast("decimal(10,2)").alias("amount"))
+    found = shared_cards_approx(orders).join(orders.select("card_id", "size").distinct(), "card_id")
+    assert found.where("abs(customers_estimate - size) > 0.05 * size").count() <= 5
+    assert found.count() == 20_000
