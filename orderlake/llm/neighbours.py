@@ -45,10 +45,10 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(units: np.ndarray, k: int) -> np.ndarray:
     """The k nearest other rows of every row, in blocks."""
     near = [np.zeros((0, k), int)]
-    for i in range(0, len(units), 1024):
-        score = units[i:i + 1024] @ units.T
-        score[np.arange(len(score)), np.arange(i, i + len(score))] = -np.inf
-        near.append(np.argpartition(-score, k - 1, axis=1)[:, :k])
+    for i in range(0, len(units), 128):
+        far = -units[i:i + 128] @ units.T
+        far[np.arange(len(far)), np.arange(i, i + len(far))] = np.inf
+        near.append(np.argpartition(far, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(near)
 
 
@@ -181,8 +181,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
     members = stored(_members(rows, k + 1).withColumn("number", F.xxhash64("vector")), "neighbour-members")
     total = members.count()
     parts = 1 << max(0, min(MOST_PARTS, total // MEMBERS_PER_PART).bit_length() - 1)
-    sample = members.orderBy("number").select("vector").limit(SAMPLE).toPandas()
-    router, visited = fit_router(np.stack(list(sample.vector)) if len(sample) else np.zeros((0, 1)), parts, recall)
+    sample = members.orderBy("number").select("vector").limit(SAMPLE).toArrow().column("vector").combine_chunks()
+    router, visited = fit_router(sample.flatten().to_numpy().reshape(len(sample), -1) if len(sample) else np.zeros((0, 1)),
+                                 parts, recall)
     shared = members.sparkSession.sparkContext.broadcast(router)
 
     @F.pandas_udf("array<int>")
