@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .shared_tables import stored
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 TWO_PART_SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.mx", "gov.uk", "org.uk"]
 """Suffixes of two labels under which names are registered; all others have one label."""
@@ -75,8 +77,8 @@ def reputations(outcomes: DataFrame, bound: float = 1.64) -> DataFrame:
     its lower bound. Pages whose outcome is null do not count.
     """
     chain = [("host", ["host", "domain", "suffix"]), ("domain", ["domain", "suffix"]), ("suffix", ["suffix"])]
-    table = outcomes.where("bad is not null").groupBy("host").agg(
-        F.count("*").alias("host_n"), F.sum(F.col("bad").cast("long")).alias("host_bad")).withColumns(_levels())
+    table = stored(outcomes.where("bad is not null").groupBy("host").agg(
+        F.count("*").alias("host_n"), F.sum(F.col("bad").cast("long")).alias("host_bad")).withColumns(_levels()), "host-outcomes")
     sums = {"host": table}
     for (below, _), (level, keys) in zip(chain, chain[1:]):
         sums[level] = sums[below].groupBy(*keys).agg(F.sum(f"{below}_n").alias(f"{level}_n"), F.sum(f"{below}_bad").alias(f"{level}_bad"))
