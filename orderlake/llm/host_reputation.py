@@ -61,7 +61,7 @@ def _levels() -> dict[str, Column]:
 def _strength(groups: DataFrame, level: str, parent: str) -> float:
     """How many pages of its own a group needs to outweigh its parent, by the method of moments."""
     share, mean = F.col(f"{level}_bad") / F.col(f"{level}_n"), F.col(f"{parent}_bad") / F.col(f"{parent}_n")
-    spread = F.sum(F.col(f"{level}_n") * (share - mean) ** 2) / F.sum(F.col(f"{level}_n") * mean * (1 - mean))
+    spread = F.try_divide(F.sum(F.col(f"{level}_n") * (share - mean) ** 2), F.sum(F.col(f"{level}_n") * mean * (1 - mean)))
     found = groups.agg((spread * F.sum(f"{level}_n")).alias("spread"), F.count("*").alias("groups"),
                        F.sum(f"{level}_n").alias("n")).first()
     if not found.spread or found.n <= found.groups:
