@@ -47,8 +47,8 @@ class Rules:
     max_repeat_percent: int = 50
     class_distance: float = 0.25
     class_min_bytes: int = 200
-    word_distance: float = 0.42
-    word_min_words: int = 100
+    word_distance: float = 0.45
+    word_min_words: int = 200
     words_per_language: int = 50
 
 

@@ -69,9 +69,9 @@ class WordPresence:
         return WordPresence(self.text[own], self.word[own], self.texts, self.words)
 
 
-def _train_one(present: WordPresence, earlier: np.ndarray, target: np.ndarray, use: np.ndarray) -> np.ndarray:
+def _train_one(present: WordPresence, earlier: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Logistic weights (words, earlier categories, bias) by gradient descent with adaptive steps."""
-    present, weight = present.only(use), use / max(1, use.sum())
+    present, weight = present.only(weight > 0), weight / max(1e-9, weight.sum())
     theta = np.zeros(present.words + earlier.shape[1] + 1)
     square = np.full_like(theta, 1e-12)
     for _ in range(STEPS):
@@ -115,8 +115,11 @@ class ToxicityChain:
         return np.concatenate(out)
 
 
-def train(words: list[np.ndarray], marks: np.ndarray, most_words: int = 5000) -> ToxicityChain:
-    """Train the chain on the distinct word codes of each text and its 0/1 marks, one column per category."""
+def train(words: list[np.ndarray], marks: np.ndarray, weight: np.ndarray, most_words: int = 5000) -> ToxicityChain:
+    """Train the chain on the distinct word codes of each text and its 0/1 marks, one column per category.
+
+    ``weight`` says how many documents of the corpus each text stands for.
+    """
     texts, categories = marks.shape
     codes = np.concatenate(words or [np.zeros(0, np.uint64)])
     owner = np.repeat(np.arange(texts), [len(w) for w in words])
@@ -132,20 +135,20 @@ def train(words: list[np.ndarray], marks: np.ndarray, most_words: int = 5000) ->
     chain = ToxicityChain(distinct[chosen], [])
     cut = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(int)
     present = chain._present(codes, cut)
-    fold, every = np.arange(texts) % FOLDS, np.ones(texts, bool)
+    fold = np.arange(texts) % FOLDS
     earlier = np.zeros((texts, 0))
     for k in range(categories):
         unseen = np.zeros(texts)
         for f in range(FOLDS):
-            theta = _train_one(present, earlier, marks[:, k], fold != f)
+            theta = _train_one(present, earlier, marks[:, k], weight * (fold != f))
             unseen[fold == f] = _logistic(_logits(present, earlier, theta))[fold == f]
-        chain.weights.append(_train_one(present, earlier, marks[:, k], every))
+        chain.weights.append(_train_one(present, earlier, marks[:, k], weight))
         earlier = np.column_stack([earlier, unseen])
     return chain
 
 
 def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], key: str = "doc_id",
-        per_label: int = 2000) -> ToxicityChain:
+        per_label: int = 4000) -> ToxicityChain:
     """Train on labelled documents; ``categories`` maps names to 0/1 columns over ``text`` and the label columns.
 
     The last category must be a column of ``labels`` alone; it balances the sample.
@@ -158,7 +161,12 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], key:
               .mapInArrow(_distinct_words, "marks array<int>, words array<long>").toArrow().to_pylist())
     sample.sort(key=lambda r: (len(r["words"]), r["words"], r["marks"]))
     words = [np.array(r["words"], np.int64).view(np.uint64) for r in sample]
-    return train(words, np.array([r["marks"] for r in sample], float).reshape(len(sample), len(categories)))
+    drawn = np.array([r["marks"] for r in sample], float).reshape(len(sample), len(categories))
+    shares = {int(r.label): r["count"] for r in unique.select(final.cast("int").alias("label")).groupBy("label").count().collect()
+              if r.label is not None}
+    weight = np.array([shares[int(m)] / (drawn[:, -1] == m).sum() for m in (0, 1) if m in shares and (drawn[:, -1] == m).any()] or [1.0])
+    kinds = np.unique(drawn[:, -1]) if len(drawn) else np.zeros(0)
+    return train(words, drawn, weight[np.searchsorted(kinds, drawn[:, -1])] if len(drawn) else np.zeros(0))
 
 
 def score(docs: DataFrame, chain: ToxicityChain, categories: list[str]) -> Column:

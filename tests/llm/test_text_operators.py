@@ -102,8 +102,7 @@ def test_quality_counts_equal_plain_python(spark, corpus):
 
 
 def test_quality_rules_drop_junk_and_keep_prose(spark, corpus):
-    rules = quality_rules.Rules(word_min_words=100)
-    rows = {r.doc_id: r for r in quality_rules.judge(corpus, rules).collect()}
+    rows = {r.doc_id: r for r in quality_rules.judge(corpus).collect()}
     plain = [i for i in range(400) if i % 5]
     assert sum(rows[i].kept for i in plain) >= 0.99 * len(plain)
     assert not any(rows[i].kept for i in range(0, 400, 5))
