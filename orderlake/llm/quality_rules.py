@@ -3,8 +3,8 @@
 A document's characters fall into classes (lower case, upper case, digits, white
 space, punctuation, symbols, other ASCII, non-ASCII) and its words into the most
 common words of the corpus and the rest. For each language both histograms are
-summed over all documents that pass the counts; these are the references. A
-document is rejected when its Jensen-Shannon distance to the closest reference
+summed over all documents that pass the counts, and once more over the half of them
+closest to these sums, which leaves junk out; these are the references. A document is rejected when its Jensen-Shannon distance to the closest reference
 is above a limit, for either histogram. A short text has noisy histograms, so
 each comparison has a minimum length and does not count below it.
 
@@ -45,9 +45,9 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    class_distance: float = 0.25
+    class_distance: float = 0.2
     class_min_bytes: int = 200
-    word_distance: float = 0.45
+    word_distance: float = 0.4
     word_min_words: int = 200
     words_per_language: int = 50
 
@@ -126,6 +126,28 @@ def _histograms(lists: pa.Array, total: np.ndarray | None = None) -> np.ndarray:
     return rows if total is None else np.column_stack([rows, total - rows.sum(axis=1)])
 
 
+def _references(facts: DataFrame, common: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The summed class and word histograms of every language."""
+    sums = [F.sum("n_words").alias("words")]
+    sums += [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c) for c, n in (("classes", CLASSES), ("common", common)) if n]
+    rows = [r.asDict() for r in facts.groupBy("_lang").agg(*sums).collect()]
+    return [(np.array(r["classes"], float), np.append(r.get("common", []), r["words"] - sum(r.get("common", [])))) for r in rows]
+
+
+def _distances(references: list[tuple[np.ndarray, np.ndarray]]):
+    """A function from histograms to their distances from the closest reference; 0 without references."""
+
+    @F.arrow_udf("class_distance double, word_distance double")
+    def distances(classes: pa.Array, words: pa.Array, total: pa.Array) -> pa.Array:
+        near = [np.zeros(len(total)), np.zeros(len(total))]
+        if references and len(total):
+            own = _histograms(classes), _histograms(words, np.asarray(total, np.float64))
+            near = [np.min([distance(h, r) for r in sums], axis=0) for h, sums in zip(own, zip(*references))]
+        return pa.StructArray.from_arrays([pa.array(x) for x in near], ["class_distance", "word_distance"])
+
+    return distances.asNondeterministic()
+
+
 def judge(docs: DataFrame, rules: Rules = Rules(), keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every document with its counts, distances, ``base_failed`` and ``kept``."""
     common = common_words(docs, rules.words_per_language)
@@ -135,24 +157,13 @@ def judge(docs: DataFrame, rules: Rules = Rules(), keep: tuple[str, ...] = ("doc
     facts = stored(docs.select(*own, F.col("lang").alias("_lang"), measures(docs, common).alias("m"))
                    .select(*[f"own_{i}" for i in range(len(keep))], "_lang", "m.*")
                    .withColumn("base_failed", failed), "quality-facts")
-    sums = [F.sum("n_words").alias("words")]
-    sums += [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c)
-             for c, n in (("classes", CLASSES), ("common", len(common))) if n]
-    references = [r.asDict() for r in facts.where("not base_failed and _lang is not null").groupBy("_lang").agg(*sums).collect()]
-    class_sums = [np.array(r["classes"], float) for r in references]
-    word_sums = [np.append(r.get("common", []), r["words"] - sum(r.get("common", []))) for r in references]
-
-    @F.arrow_udf("class_distance double, word_distance double")
-    def distances(classes: pa.Array, words: pa.Array, total: pa.Array) -> pa.Array:
-        near = [np.zeros(len(total)), np.zeros(len(total))]
-        if class_sums:
-            own = _histograms(classes), _histograms(words, np.asarray(total, np.float64))
-            near = [np.min([distance(h, r) for r in sums], axis=0) for h, sums in zip(own, (class_sums, word_sums))]
-        return pa.StructArray.from_arrays([pa.array(x) for x in near], ["class_distance", "word_distance"])
-
+    usable = facts.where("not base_failed and _lang is not null")
+    first = usable.withColumn("d", _distances(_references(usable, len(common)))("classes", "common", "n_words"))
+    typical = first.agg(F.percentile_approx("d.class_distance", 0.5)).first()[0]
+    distances = _distances(_references(first.where(F.col("d.class_distance") <= F.lit(typical)), len(common)))
     size = F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b)
     odd_classes = (size >= rules.class_min_bytes) & (F.col("d.class_distance") > rules.class_distance)
     odd_words = (F.col("n_words") >= rules.word_min_words) & (F.col("d.word_distance") > rules.word_distance)
-    judged = facts.withColumn("d", distances.asNondeterministic()("classes", "common", "n_words"))
+    judged = facts.withColumn("d", distances("classes", "common", "n_words"))
     return judged.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(keep)], *COUNTS, "base_failed",
                          (~F.col("base_failed") & ~odd_classes & ~odd_words).alias("kept"), "d.*")
