@@ -34,7 +34,13 @@ TOXIC_WORDS = {
 """Common English abuse: names for a person, and words that belittle. They split toxic documents into categories."""
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Texts are long, so Python workers get few at a time; this bounds their memory, not the results."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    _short_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -76,6 +82,7 @@ def piece_model() -> pieces.PieceModel:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding them gives back the text."""
+    _short_batches(spark)
     model = piece_model()
     encoded = docs.select("doc_id", "text", pieces.encoder(spark, model)(F.col("text")).alias("piece_ids"))
     return encoded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
