@@ -21,8 +21,16 @@ def bounded_sample(rows: DataFrame, key: str, label: Column, per_label: int) ->
     Works on the slim key and label columns; the result is small enough to
     broadcast as long as labels are few. Rows with a null key or label are left
     out, and a repeated key counts once, with its greatest label.
+
+    The keys with the smallest hashes are chosen. As hashes are spread evenly, a
+    range of them that holds about twice the keys needed is cut out before ranking,
+    so the rows ranked in one task stay bounded at any input size.
     """
     keys = (rows.select(F.col(key), label.alias("label")).where(F.col(key).isNotNull() & F.col("label").isNotNull())
             .groupBy(key).agg(F.max("label").alias("label")))
+    needed = F.lit(2 * per_label + 50) / F.count("*")
+    ranges = keys.groupBy("label").agg(((needed - 0.5) * 2.0 ** 64).alias("end"))
+    near = keys.join(F.broadcast(ranges), "label").where(F.xxhash64(key) < F.col("end"))
     order = Window.partitionBy("label").orderBy(F.xxhash64(key), key)
-    return keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+    return (near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+            .select(key, "label"))

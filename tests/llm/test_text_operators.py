@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import (language_mixture, mixing, pieces, quality_rules, simhash, subword_classifier,
                            toxicity_chain)
 from orderlake.llm.flat_text import fold
+from orderlake.llm.shared_tables import bounded_sample
 
 ODD_TEXTS = [None, "", " \t\n", "a", "The cat ▁ sat\r\non  the mat\n", "\u00e9\u00e0 \U0001f600 \x00", "word " * 5000, "x" * 30_000]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -199,3 +200,11 @@ def test_pieces_have_the_best_score(model):
         leads = [i for i in ids if i not in byte_ids or model.texts[i][0] & 0xC0 != 0x80]
         score = sum(model.unknown if i in byte_ids else model.scores[i] for i in leads)
         assert abs(score - best[-1]) < 1e-6 and b"".join(model.texts[i] for i in ids) == unit.encode()
+
+
+def test_bounded_sample_takes_the_smallest_hashes(spark):
+    rows = spark.range(5000).selectExpr("id AS key", "CAST(id % 10 = 0 AS INT) AS mark")
+    found = bounded_sample(rows.unionByName(rows), "key", F.col("mark"), 20)
+    ranked = rows.selectExpr("key", "mark AS label", "row_number() OVER (PARTITION BY mark ORDER BY xxhash64(key), key) AS n")
+    assert sorted(found.collect()) == sorted(ranked.where("n <= 20").drop("n").collect())
+    assert bounded_sample(rows.limit(0), "key", F.col("mark"), 20).count() == 0
