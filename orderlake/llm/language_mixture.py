@@ -36,7 +36,7 @@ FLOOR = 1e-9
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts per language over all batches of a task."""
+    """The n-gram buckets of each language that occur in a task, with their counts."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for language in batch.column("label").unique().to_pylist():
@@ -45,9 +45,11 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for run in flat_runs(own.column("text")):
                 for _, buckets in run.ngrams(SIZES, BITS, LOWER):
                     total += np.bincount(buckets, minlength=1 << BITS)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(counts), pa.string()), pa.array([c.tobytes() for c in counts.values()], pa.binary())],
-        ["label", "counts"])
+    for language, total in counts.items():
+        bucket = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(bucket), pa.string()), pa.array(bucket.astype(np.int32)), pa.array(total[bucket])],
+            ["label", "bucket", "count"])
 
 
 @dataclass
@@ -127,10 +129,10 @@ def fit(docs: DataFrame, usable: Column, per_language: int = 1000, key: str = "d
     known = usable & F.col("text").isNotNull()
     chosen = bounded_sample(docs.where(known), key, F.col("lang"), per_language)
     parts = (docs.where(known).select(key, "text", F.col("lang").alias("label")).join(F.broadcast(chosen), [key, "label"])
-             .select("label", "text").mapInArrow(_count_batches, "label string, counts binary").toArrow())
-    totals: dict[str, np.ndarray] = {}
-    for language, counts in zip(parts.column("label").to_pylist(), parts.column("counts").to_pylist()):
-        totals[language] = totals.get(language, 0) + np.frombuffer(counts, np.int64)
+             .select("label", "text").mapInArrow(_count_batches, "label string, bucket int, count long"))
+    sums = parts.groupBy("label", "bucket").agg(F.sum("count").alias("count")).toArrow()
+    names, buckets, counts = (sums.column(c).to_numpy() for c in ("label", "bucket", "count"))
+    totals = {x: np.bincount(buckets[names == x], counts[names == x], 1 << BITS) for x in set(names)}
     languages = sorted(totals)
     smooth = [np.log((totals[x] + 0.5) / (totals[x].sum() + 0.5 * (1 << BITS))) for x in languages]
     return LanguageModel(languages, np.stack(smooth) if smooth else np.zeros((0, 1 << BITS)))
