@@ -158,10 +158,11 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], key:
     unique = labels.groupBy(key).agg(*[F.max(c).alias(c) for c in labels.columns if c != key])
     marks = F.array(*[F.coalesce(c.cast("int"), F.lit(0)) for c in categories.values()]).alias("marks")
     sample = (docs.select(key, "text").join(F.broadcast(unique.join(chosen, key)), key).select("text", marks)
-              .mapInArrow(_distinct_words, "marks array<int>, words array<long>").toArrow().to_pylist())
-    sample.sort(key=lambda r: (len(r["words"]), r["words"], r["marks"]))
-    words = [np.array(r["words"], np.int64).view(np.uint64) for r in sample]
-    drawn = np.array([r["marks"] for r in sample], float).reshape(len(sample), len(categories))
+              .mapInArrow(_distinct_words, "marks array<int>, words array<long>").toArrow())
+    words = [codes.values.to_numpy().view(np.uint64) for part in sample.column("words").chunks for codes in part]
+    drawn = np.array(sample.column("marks").to_pylist(), float).reshape(len(words), len(categories))
+    order = sorted(range(len(words)), key=lambda i: (len(words[i]), words[i].tobytes(), drawn[i].tobytes()))
+    words, drawn = [words[i] for i in order], drawn[order]
     shares = {int(r.label): r["count"] for r in unique.select(final.cast("int").alias("label")).groupBy("label").count().collect()
               if r.label is not None}
     weight = np.array([shares[int(m)] / (drawn[:, -1] == m).sum() for m in (0, 1) if m in shares and (drawn[:, -1] == m).any()] or [1.0])
