@@ -3,10 +3,13 @@
 A document's characters fall into classes (lower case, upper case, digits, white
 space, punctuation, symbols, other ASCII, non-ASCII) and its words into the most
 common words of the corpus and the rest. For each language both histograms are
-summed over all documents that pass the counts, and once more over the half of them
-closest to these sums, which leaves junk out; these are the references. A document is rejected when its Jensen-Shannon distance to the closest reference
-is above a limit, for either histogram. A short text has noisy histograms, so
-each comparison has a minimum length and does not count below it.
+summed over all documents that pass the counts, and twice more with a weight that
+falls with a document's distance from the last sum of its own language, so that
+junk counts little; the final sums are the references. Every language with such documents
+has one, however unlike the rest of the corpus it is. A document is rejected when
+its Jensen-Shannon distance to the closest reference is above a limit, for either
+histogram. A short text has noisy histograms, so each comparison has a minimum
+length and does not count below it.
 
 Null and empty texts have counts of zero and fail the counts. Documents without a
 language are judged like any other but add nothing to the references; without
@@ -36,6 +39,10 @@ _CLASS[97:123], _CLASS[65:91], _CLASS[48:58] = 0, 1, 2
 _CLASS[[9, 10, 11, 12, 13, 32]] = 3
 _CLASS[list(SYMBOLS)] = 5
 
+FULL_WEIGHT = 1000
+NEAR = 0.05
+"""Up to this distance from its language's last sum a document has full weight; then it falls with the fourth power."""
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -110,9 +117,9 @@ def common_words(docs: DataFrame, per_language: int) -> list[str]:
 
 
 def distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (base 2) of each row to the reference; an empty histogram is at 1."""
+    """Jensen-Shannon distance (base 2) of each row to the reference, or to its own row of several; an empty histogram is at 1."""
     p = histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
-    q = reference / max(reference.sum(), 1)
+    q = reference / np.maximum(reference.sum(axis=-1, keepdims=True), 1)
     middle = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         left = np.where(p > 0, p * np.log2(p / middle), 0).sum(axis=1)
@@ -126,15 +133,34 @@ def _histograms(lists: pa.Array, total: np.ndarray | None = None) -> np.ndarray:
     return rows if total is None else np.column_stack([rows, total - rows.sum(axis=1)])
 
 
-def _references(facts: DataFrame, common: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The summed class and word histograms of every language."""
-    sums = [F.sum("n_words").alias("words")]
-    sums += [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c) for c, n in (("classes", CLASSES), ("common", common)) if n]
+def _references(facts: DataFrame, common: int, weight: Column | int = 1) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The summed class and word histograms of every language; each document counts ``weight`` times."""
+    sums = [F.sum(F.col("n_words") * weight).alias("words")]
+    sums += [F.array(*[F.sum(F.col(c)[i] * weight) for i in range(n)]).alias(c) for c, n in (("classes", CLASSES), ("common", common)) if n]
     rows = [r.asDict() for r in facts.groupBy("_lang").agg(*sums).collect()]
-    return [(np.array(r["classes"], float), np.append(r.get("common", []), r["words"] - sum(r.get("common", [])))) for r in rows]
+    return {r["_lang"]: (np.array(r["classes"], float), np.append(r.get("common", []), r["words"] - sum(r.get("common", []))))
+            for r in rows}
+
+
+def closeness(far: np.ndarray) -> np.ndarray:
+    """Whole weights from ``FULL_WEIGHT`` down to 1 for distances; being whole, they sum alike in any order."""
+    return np.maximum(1, np.rint(FULL_WEIGHT * (NEAR / np.maximum(far, NEAR)) ** 4)).astype(np.int64)
+
+
+def _weights(references: dict[str, tuple[np.ndarray, np.ndarray]]):
+    """A function from languages and class histograms to weights by the distance from the language's reference."""
+    place = {lang: i for i, lang in enumerate(references)}
+    sums = np.array([classes for classes, _ in references.values()]).reshape(-1, CLASSES)
+
+    @F.arrow_udf("long")
+    def weights(langs: pa.Array, classes: pa.Array) -> pa.Array:
+        own = np.array([place[x] for x in langs.to_pylist()], np.int64)
+        return pa.array(closeness(distance(_histograms(classes), sums[own])) if len(own) else own)
+
+    return weights.asNondeterministic()
 
 
-def _distances(references: list[tuple[np.ndarray, np.ndarray]]):
+def _distances(references: dict[str, tuple[np.ndarray, np.ndarray]]):
     """A function from histograms to their distances from the closest reference; 0 without references."""
 
     @F.arrow_udf("class_distance double, word_distance double")
@@ -142,7 +168,7 @@ def _distances(references: list[tuple[np.ndarray, np.ndarray]]):
         near = [np.zeros(len(total)), np.zeros(len(total))]
         if references and len(total):
             own = _histograms(classes), _histograms(words, np.asarray(total, np.float64))
-            near = [np.min([distance(h, r) for r in sums], axis=0) for h, sums in zip(own, zip(*references))]
+            near = [np.min([distance(h, r) for r in sums], axis=0) for h, sums in zip(own, zip(*references.values()))]
         return pa.StructArray.from_arrays([pa.array(x) for x in near], ["class_distance", "word_distance"])
 
     return distances.asNondeterministic()
@@ -158,9 +184,10 @@ def judge(docs: DataFrame, rules: Rules = Rules(), keep: tuple[str, ...] = ("doc
                    .select(*[f"own_{i}" for i in range(len(keep))], "_lang", "m.*")
                    .withColumn("base_failed", failed), "quality-facts")
     usable = facts.where("not base_failed and _lang is not null")
-    first = usable.withColumn("d", _distances(_references(usable, len(common)))("classes", "common", "n_words"))
-    typical = first.agg(F.percentile_approx("d.class_distance", 0.5)).first()[0]
-    distances = _distances(_references(first.where(F.col("d.class_distance") <= F.lit(typical)), len(common)))
+    references = _references(usable, 0)
+    for words in (0, len(common)):
+        references = _references(usable.withColumn("weight", _weights(references)("_lang", "classes")), words, F.col("weight"))
+    distances = _distances(references)
     size = F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b)
     odd_classes = (size >= rules.class_min_bytes) & (F.col("d.class_distance") > rules.class_distance)
     odd_words = (F.col("n_words") >= rules.word_min_words) & (F.col("d.word_distance") > rules.word_distance)

@@ -111,6 +111,18 @@ def test_quality_rules_drop_junk_and_keep_prose(spark, corpus):
     assert quality_rules.judge(corpus.limit(0)).count() == 0
 
 
+def test_quality_rules_keep_a_small_language_beside_a_uniform_one(spark):
+    # both languages are made up for the test
+    rnd = random.Random(8)
+    greek = ["".join(rnd.choice("αβγδεζηθικλμνξοπρστυφχψω") for _ in range(rnd.randrange(2, 9))) for _ in range(300)]
+    uniform = " ".join(f"{a}{b}" for a in WORDS["en"] for b in WORDS["fr"])
+    rows = [(i, uniform, "en", "s0") for i in range(300)]
+    rows += [(1000 + i, " ".join(rnd.choice(greek) for _ in range(rnd.randrange(60, 400))), "el", "s1") for i in range(20)]
+    rows += [(2000 + i, " ".join(rnd.choice(greek) + "%%%%" for _ in range(100)), "el", "s1") for i in range(4)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(_docs(spark, rows)).collect()}
+    assert all(kept[i] == (i < 2000) for i in kept)
+
+
 def _slow_print(text, size=4):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
