@@ -9,7 +9,8 @@ domain's around that of its suffix, and the suffix's around that of all pages. H
 strongly a level holds to the one above is estimated from how much the groups
 differ. A host with few pages thus leans on its relatives. It is blocked if even
 the lower bound of its posterior share of bad pages is above the limit. A group's
-prior never counts the group's own pages.
+prior never counts the group's own pages. Suffixes are those under which names are
+registered, such as ``com`` and ``co.uk``, by the rules of the Public Suffix List.
 
 A url that is null or has no ``://`` has an empty host and path; such pages share
 one host. Repeated rows are judged alike, and empty tables give no rows.
@@ -17,16 +18,18 @@ one host. Repeated rows are judged alike, and empty tables give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .shared_tables import stored
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-TWO_PART_SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.mx", "gov.uk", "org.uk"]
-"""Suffixes of two labels under which names are registered; all others have one label."""
+SUFFIX_LIST = Path(__file__).with_name("public_suffix_list.dat")
 
 
 def host_of(url: str = "url") -> Column:
@@ -51,11 +54,39 @@ def matching_rule(rules: list[str]) -> Column:
     return F.coalesce(*[F.when(fits(r), F.lit(r)) for r in ordered], F.lit(None).cast("string"))
 
 
-def _levels() -> dict[str, Column]:
+def public_suffixes() -> list[str]:
+    """The rules of the Public Suffix List that comes with this package."""
+    lines = SUFFIX_LIST.read_text(encoding="utf-8").splitlines()
+    return [line for line in lines if line and not line.startswith("//")]
+
+
+def _suffix_table(suffixes: Iterable[str]) -> pa.Table:
+    """(tail, exception, size): hosts that end in ``tail`` have a suffix of ``size`` labels, names also in ASCII form."""
+    rows = set()
+    for rule in suffixes:
+        name = rule.removeprefix("!").removeprefix("*.")
+        size = name.count(".") + 1 + rule.startswith("*.") - rule.startswith("!")
+        rows |= {(form, rule.startswith("!"), size) for form in (name, name.encode("idna").decode())}
+    types = [("tail", pa.string()), ("exception", pa.bool_()), ("size", pa.int32())]
+    return pa.Table.from_pylist([dict(zip(("tail", "exception", "size"), row)) for row in sorted(rows)], pa.schema(types))
+
+
+def with_domains(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
+    """``hosts``, whose ``host`` is distinct, with each host's ``suffix`` and registered ``domain``.
+
+    The longest fitting rule decides, an exception before all others; without any
+    the suffix is the last label. A host that is itself a suffix is its own domain.
+    """
+    rules = _suffix_table(suffixes)
+    longest = max((tail.count(".") + 1 for tail in rules["tail"].to_pylist()), default=1)
     labels = F.split("host", r"\.")
-    parts = F.when(F.array_join(F.slice(labels, -2, 2), ".").isin(TWO_PART_SUFFIXES), 2).otherwise(1)
-    last = lambda n: F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), ".")).otherwise(F.col("host"))
-    return {"suffix": F.when(parts == 2, last(2)).otherwise(last(1)), "domain": F.when(parts == 2, last(3)).otherwise(last(2))}
+    last = lambda n: F.array_join(F.slice(labels, -n, n), ".")
+    tails = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest))), last)
+    fitting = F.when(F.col("size") <= F.size(labels), F.struct("exception", "size"))
+    found = (hosts.withColumn("tail", F.explode(tails)).join(F.broadcast(hosts.sparkSession.createDataFrame(rules)), "tail", "left")
+             .groupBy(*hosts.columns).agg(F.coalesce(F.max(fitting)["size"], F.lit(1)).alias("size")))
+    return found.select(*hosts.columns, last(F.col("size")).alias("suffix"),
+                        last(F.least(F.col("size") + 1, F.size(labels))).alias("domain"))
 
 
 def _strength(groups: DataFrame, level: str, parent: str) -> float:
@@ -70,15 +101,17 @@ def _strength(groups: DataFrame, level: str, parent: str) -> float:
     return min(1000.0, max(2.0, 1 / related - 1)) if related > 0 else 1000.0
 
 
-def reputations(outcomes: DataFrame, bound: float = 1.64) -> DataFrame:
+def reputations(outcomes: DataFrame, bound: float = 1.64, suffixes: Iterable[str] | None = None) -> DataFrame:
     """(host, bad_share, least_bad_share) from pages with ``host`` and a boolean ``bad``.
 
     ``bound`` is the number of standard deviations between the posterior mean and
-    its lower bound. Pages whose outcome is null do not count.
+    its lower bound. Pages whose outcome is null do not count. ``suffixes`` are rules
+    in the notation of the Public Suffix List, by default all of that list.
     """
     chain = [("host", ["host", "domain", "suffix"]), ("domain", ["domain", "suffix"]), ("suffix", ["suffix"])]
-    table = stored(outcomes.where("bad is not null").groupBy("host").agg(
-        F.count("*").alias("host_n"), F.sum(F.col("bad").cast("long")).alias("host_bad")).withColumns(_levels()), "host-outcomes")
+    hosts = outcomes.where("bad is not null").groupBy("host").agg(
+        F.count("*").alias("host_n"), F.sum(F.col("bad").cast("long")).alias("host_bad"))
+    table = stored(with_domains(hosts, public_suffixes() if suffixes is None else suffixes), "host-outcomes")
     sums = {"host": table}
     for (below, _), (level, keys) in zip(chain, chain[1:]):
         sums[level] = sums[below].groupBy(*keys).agg(F.sum(f"{below}_n").alias(f"{level}_n"), F.sum(f"{below}_bad").alias(f"{level}_bad"))
@@ -99,13 +132,15 @@ def reputations(outcomes: DataFrame, bound: float = 1.64) -> DataFrame:
         F.lit(0.0), bad / size - bound * F.sqrt(bad * good / (size * size * (size + 1)))).alias("least_bad_share"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], bad: Column, limit: float = 0.2, key: str = "page_id") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], bad: Column, limit: float = 0.2, key: str = "page_id",
+               suffixes: Iterable[str] | None = None) -> DataFrame:
     """Every page's key, ``host``, ``path``, fitting ``rule``, ``verdict`` (allow or block) and ``least_bad_share``.
 
     ``rules`` maps a rule to its verdict; ``bad`` tells the outcome of a page.
+    ``suffixes`` are as for ``reputations``.
     """
     parsed = pages.select(F.col(key), host_of().alias("host"), path_of().alias("path"), bad.alias("bad"))
-    known = reputations(parsed.select("host", "bad"))
+    known = reputations(parsed.select("host", "bad"), suffixes=suffixes)
     ruled = reduce(lambda c, r: c.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), ""))
     return (parsed.drop("bad").withColumn("rule", matching_rule(list(rules))).join(known, "host", "left")
             .select(key, "host", "path", "rule",

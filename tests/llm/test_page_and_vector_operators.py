@@ -63,6 +63,23 @@ def test_urls_rules_and_reputation(spark):
     assert host_reputation.judge_urls(pages.limit(0), rules, F.col("bad")).count() == 0
 
 
+def test_hosts_lean_on_their_registered_domain(spark):
+    rows = [(f"x{i}.bad.com.cn", True) for i in range(30)] + [("x.good.com.cn", True)]
+    rows += [(f"y{i}.good.com.cn", False) for i in range(30)] + [(f"www.site{i}.com.cn", False) for i in range(30)]
+    found = {r.host: r.least_bad_share for r in host_reputation.reputations(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    assert len(found) == len(rows) and found["x0.bad.com.cn"] > found["x.good.com.cn"]
+
+
+def test_registered_domains_follow_the_suffix_rules(spark):
+    want = {"a.b.example.com": ("com", "example.com"), "a.b.co.kr": ("co.kr", "b.co.kr"), "com.tr": ("com.tr", "com.tr"),
+            "a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"), "ck": ("ck", "ck"), "": ("", ""),
+            "a.b.unlisted": ("unlisted", "b.unlisted"), "a.b.公司.cn": ("公司.cn", "b.公司.cn"),
+            "a.b.xn--55qx5d.cn": ("xn--55qx5d.cn", "b.xn--55qx5d.cn")}
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    found = host_reputation.with_domains(hosts, host_reputation.public_suffixes()).collect()
+    assert {r.host: (r.suffix, r.domain) for r in found} == want and len(found) == len(want)
+
+
 def _slow_nearest(ids, vectors, query, k):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     score = np.round(units @ units[ids.index(query)], 12)
