@@ -15,7 +15,8 @@ Equal fingerprints are merged first, so exact copies cost nothing. In one bucket
 walk over still unlinked fingerprints emits one link per fingerprint, never all
 pairs. A bucket with more than ``most`` different fingerprints is split over tasks:
 two fingerprints within the distance share a centre at half the distance from
-both, so grouping by all such centres finds the same groups.
+both, so grouping by all such centres finds the same groups. For an odd distance
+one of the two is a bit closer to the centre, and only such pairs are linked.
 """
 
 from __future__ import annotations
@@ -150,15 +151,16 @@ def _scan_buckets(distance: int, most: int):
 
 
 def _centre_links(rows: DataFrame, masks: list[int], distance: int) -> DataFrame:
-    """Links for buckets that are too large to walk: fingerprints that share a centre are linked."""
+    """Links for buckets that are too large to walk: fingerprints whose flips to a shared centre add up to at most the distance."""
     flips = [(v, sum(1 << i for i in bits)) for v, mask in enumerate(masks) for r in range((distance + 1) // 2 + 1)
              for bits in combinations([i for i in range(BITS) if not mask >> i & 1], r)]
     steps = rows.sparkSession.createDataFrame(
         [(v, f - (1 << BITS) if f >> (BITS - 1) else f) for v, f in flips], "place int, flip long")
     centred = rows.join(F.broadcast(steps), "place").select(
         "place", F.col("print").bitwiseAND(F.element_at(F.array(*map(F.lit, masks)), F.col("place") + 1)).alias("kept"),
-        F.col("print").bitwiseXOR(F.col("flip")).alias("centre"), F.col("print").alias("a"))
-    shared = centred.groupBy("place", "kept", "centre").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+        F.col("print").bitwiseXOR(F.col("flip")).alias("centre"), F.col("print").alias("a"),
+        F.when(F.bit_count("flip") <= distance // 2, F.col("print")).alias("close"))
+    shared = centred.groupBy("place", "kept", "centre").agg(F.min("close").alias("b"), F.count("*").alias("n")).where("n > 1")
     return centred.join(shared, ["place", "kept", "centre"]).select("a", "b").where("a <> b").distinct()
 
 

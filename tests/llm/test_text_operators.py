@@ -145,8 +145,8 @@ def _slow_groups(prints, distance):
     return groups
 
 
-@pytest.mark.parametrize("most", [50_000, 3])
-def test_fingerprint_groups_equal_brute_force(spark, most):
+@pytest.mark.parametrize("most, distance", [(50_000, 4), (3, 4), (50_000, 3), (3, 3)])
+def test_fingerprint_groups_equal_brute_force(spark, most, distance):
     rnd = random.Random(9)
     seeds = [rnd.getrandbits(64) for _ in range(25)]
     prints = {0, 15, 2 ** 64 - 1}
@@ -155,8 +155,8 @@ def test_fingerprint_groups_equal_brute_force(spark, most):
             s ^= sum(1 << rnd.randrange(64) for _ in range(rnd.randrange(5))) % 2 ** 64
             prints.add(s)
     signed = [(p - 2 ** 64 if p >> 63 else p,) for p in prints]
-    found = simhash.group_prints(spark.createDataFrame(signed, "print long"), 4, most).collect()
-    want = _slow_groups(sorted(prints), 4)
+    found = simhash.group_prints(spark.createDataFrame(signed, "print long"), distance, most).collect()
+    want = _slow_groups(sorted(prints), distance)
     pairs = {(r.print % 2 ** 64, r.root) for r in found}
     assert len(pairs) == len(prints) == len({p for p, _ in pairs})
     assert len({r for _, r in pairs}) == len(set(want.values())) == len({(want[p], r) for p, r in pairs})
