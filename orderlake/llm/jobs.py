@@ -9,6 +9,7 @@ repeated rows and empty tables are handled as each operator's module says.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ QUERY_EVERY = 50
 GOOD_QUALITY = 0.5
 SOURCE_WEIGHTS = [3, 1, 2]
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -39,32 +41,33 @@ def _short_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table, to be handed to Python workers in short batches."""
     _short_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _learned_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Column:
-    model = subword_classifier.fit(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality",
+    model = subword_classifier.fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), "quality",
                                    fold("doc_id", 3) != 1)
     return subword_classifier.score(docs, model)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page's html as WARC records and list the records read back."""
-    pages = _table(spark, folder, "pages")
+    pages = read_table(spark, folder, "pages")
     records = warc.read_archives(warc.write_archives(pages, warc.archive_folder(pages)), payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
-    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0, k=5)
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0, k=5)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The learned quality score of every document; a third of the documents is held out from training."""
-    docs = _table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents")
     return docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"),
                        _learned_quality(spark, docs, folder).alias("score")).withColumn(
                            "predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
@@ -80,6 +83,11 @@ def piece_model() -> pieces.PieceModel:
     return pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def byte_tokenizer() -> str:
+    """The JSON text of the public byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER).read_text()
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding them gives back the text."""
     _short_batches(spark)
@@ -91,12 +99,12 @@ def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document."""
-    return encode_documents(spark, _table(spark, folder, "documents"), folder)
+    return encode_documents(spark, read_table(spark, folder, "documents"), folder)
 
 
 def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The counts, distances and verdict of the quality rules for every document."""
-    return quality_rules.judge(_table(spark, folder, "documents"))
+    return quality_rules.judge(read_table(spark, folder, "documents"))
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -106,7 +114,7 @@ def keep_regular(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
-    report = mixing.mix_report(_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    report = mixing.mix_report(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
     return report.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
@@ -117,10 +125,10 @@ def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every toxicity category for every document, and the verdict."""
-    docs, text = _table(spark, folder, "documents"), F.lower("text")
+    docs, text = read_table(spark, folder, "documents"), F.lower("text")
     marked = {name: (F.col("toxic") == 1) & text.rlike(rf"\b({'|'.join(words)})\b") for name, words in TOXIC_WORDS.items()}
     categories = {**marked, "toxicity": F.col("toxic")}
-    chain = toxicity_chain.fit(docs, _table(spark, folder, "labels"), categories)
+    chain = toxicity_chain.fit(docs, read_table(spark, folder, "labels"), categories)
     scored = docs.select("doc_id", toxicity_chain.score(docs, chain, list(categories)).alias("p"))
     return scored.select("doc_id", "p.*").withColumn("toxic", F.col("toxicity") >= 0.5)
 
@@ -128,12 +136,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's url, by rules and by its host's reputation."""
     symbols = F.length("html") - F.length(F.translate("html", "#*$%", ""))
-    return host_reputation.judge_urls(_table(spark, folder, "pages"), URL_RULES, symbols > SYMBOL_SHARE * F.length("html"))
+    return host_reputation.judge_urls(read_table(spark, folder, "pages"), URL_RULES, symbols > SYMBOL_SHARE * F.length("html"))
 
 
 def identify_language(spark: SparkSession, folder: str) -> DataFrame:
     """The main language of every document; a quarter of the documents is held out from training."""
-    docs = _table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents")
     model = language_mixture.fit(docs, fold("doc_id", 4) != 2)
     found = docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), language_mixture.detect(docs, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.share").alias("score"))
@@ -141,7 +149,7 @@ def identify_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the smallest doc_id of its group."""
-    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, distance=4)
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=4, distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
