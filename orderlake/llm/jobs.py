@@ -22,7 +22,7 @@ QUERY_EVERY = 50
 GOOD_QUALITY = 0.5
 SOURCE_WEIGHTS = [3, 1, 2]
 PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -83,9 +83,9 @@ def piece_model() -> pieces.PieceModel:
     return pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
-def byte_tokenizer() -> str:
-    """The JSON text of the public byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return Path(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER).read_text()
+def byte_ranks() -> bytes:
+    """The rank file of the public byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], BYTE_RANKS).read_bytes()
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

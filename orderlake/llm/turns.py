@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def plain_turns(turns: DataFrame) -> DataFrame:
 def stream(rows: DataFrame, key: str, order: list[str], visit: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Bring the rows of each key together in order and pass every partition's rows to ``visit``, which yields new rows.
 
-    Rows arrive as an iterator, so nothing is held but what ``visit`` keeps.
+    Rows arrive as an iterator, so nothing is held but what ``visit`` keeps. Lists arrive as numpy arrays.
     """
     sorted_rows = rows.repartition(key).sortWithinPartitions(key, *order)
     return onward(sorted_rows, visit, schema)
@@ -37,11 +38,11 @@ def onward(rows: DataFrame, visit: Callable[[Iterator[tuple]], Iterable[tuple]],
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        given = (row for batch in batches for row in zip(*map(_values, batch.columns)))
         held, chars = [], 0
         for row in visit(given):
             held.append(row)
-            chars += sum(len(v) for v in row if isinstance(v, (str, bytes, list)))
+            chars += sum(len(v) for v in row if isinstance(v, (str, bytes, np.ndarray)))
             if len(held) >= MOST_ROWS or chars >= MOST_CHARS:
                 yield _batch(held, names, types)
                 held, chars = [], 0
@@ -52,6 +53,14 @@ def onward(rows: DataFrame, visit: Callable[[Iterator[tuple]], Iterable[tuple]],
     return rows.mapInArrow(run, schema)
 
 
+def _values(column: pa.Array) -> list:
+    """Python values of a column; lists as numpy arrays."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    start = column.offsets.to_numpy() - column.offsets[0].as_py()
+    return np.split(column.flatten().to_numpy(zero_copy_only=False), start[1:-1]) if len(column) else []
+
+
 def _arrow_types(empty: DataFrame) -> list[pa.DataType]:
     return [field.type for field in empty.toArrow().schema]
 

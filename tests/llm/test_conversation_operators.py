@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain_conversations as plain
-from orderlake.llm.chat_format import escape, format_conversations, read_back, token_mask, unescape
+from orderlake.llm.chat_format import ChatTokens, escape, format_conversations, read_back, token_mask, unescape
 from orderlake.llm.conversation_repair import repair_report, repaired_turns, repair_plan
 from orderlake.llm.prefix_trie import prefix_trie
 from orderlake.llm.repair_blocks import SYMBOLS, BlockTables
@@ -41,8 +41,8 @@ def turns(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def tokenizer_json():
-    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+def ranks():
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
 
 
 def test_repairs_equal_a_search_over_all_edits(spark, rows, turns):
@@ -91,18 +91,18 @@ def test_subtree_totals_of_chains_stars_and_random_trees(spark):
     assert {r.node: [r.size, r.ids] for r in subtree_totals(tree, ["size", "ids"]).collect()} == want
 
 
-def test_formatted_conversations_read_back(rows, turns, tokenizer_json):
+def test_formatted_conversations_read_back(rows, turns, ranks):
     want = {c: plain.chat(said) for c, said in plain.by_conversation(rows).items()}
     for most in (1 << 20, 50):
-        formatted = format_conversations(turns, tokenizer_json, part_chars=most)
-        got = {r.conv_id: r for r in read_back(formatted, tokenizer_json).collect()}
+        formatted = format_conversations(turns, ranks, part_chars=most)
+        got = {r.conv_id: r for r in read_back(formatted, ranks).collect()}
         assert {c: tuple(r)[1:5] for c, r in got.items()} == want
     assert formatted.where("conv_id = 900").count() > 50
 
 
-def test_parts_have_the_tokens_of_the_whole(turns, tokenizer_json):
+def test_parts_have_the_tokens_of_the_whole(turns, ranks):
     def tokens(most):
-        parts = format_conversations(turns.where("conv_id >= 50"), tokenizer_json, part_chars=most).orderBy("conv_id", "part").collect()
+        parts = format_conversations(turns.where("conv_id >= 50"), ranks, part_chars=most).orderBy("conv_id", "part").collect()
         return {c: [(i, m) for p in ps for i, m in zip(p.token_ids, p.learned)] for c, ps in itertools.groupby(parts, key=lambda p: p.conv_id)}
     assert tokens(40) == tokens(1 << 20)
 
@@ -120,7 +120,13 @@ def test_escaped_texts_hold_no_mark_and_come_back():
         assert "<|" not in escape(text) and unescape(escape(text)) == text
 
 
-def test_no_conversations(spark, tokenizer_json):
+def test_a_very_long_word_is_encoded_in_time(ranks):
+    tokens = ChatTokens(ranks)
+    ids = tokens.encode("x" * 2_000_000)
+    assert tokens.offsets(ids)[1][-1] == 2_000_000
+
+
+def test_no_conversations(spark, ranks):
     none = spark.createDataFrame([], TURNS)
     assert repair_report(none, none).count() == prefix_trie(none).count() == 0
-    assert read_back(format_conversations(none, tokenizer_json), tokenizer_json).count() == 0
+    assert read_back(format_conversations(none, ranks), ranks).count() == 0
