@@ -20,10 +20,13 @@ from .columns import LANDING_FIELDS
 _END_MARK = "␞end of landing line␞"
 
 # Quoted amount texts that Spark's JSON reader turns into special doubles.
-NAN_TEXTS = ["NaN", "+NaN", "-NaN"]
-POSITIVE_INFINITY_TEXTS = ["Infinity", "+Infinity", "INF", "+INF"]
+NAN_TEXTS = ["NaN"]
+POSITIVE_INFINITY_TEXTS = ["Infinity", "+Infinity", "+INF"]
 NEGATIVE_INFINITY_TEXTS = ["-Infinity", "-INF"]
 
+# A JSON text (first group), or a number outside of texts (second group). No repetition gives back what it took.
+_TEXT_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+
 _NUMBER_TEXT = r"^-?[0-9][0-9.eE+-]*$"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -74,6 +77,12 @@ _RECORD_STRUCT = "struct<" + ", ".join(
     f"{c}: {'variant' if c == 'amount' else 'string'}" for c in LANDING_FIELDS) + ">"
 
 
+def _numbers_quoted(line: Column) -> Column:
+    """The line with quotes around its bare numbers. JSON holds no raw control characters, so one can mark their places."""
+    marked = F.regexp_replace(line, _TEXT_OR_NUMBER, "$1\u0001$2\u0001")
+    return F.translate(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), "\u0001", '"')
+
+
 def record_fields(record: Column, line: Column) -> list[Column]:
     """The nine declared fields of a parsed record, aliased; text fields take any JSON value as text.
 
@@ -84,7 +93,7 @@ def record_fields(record: Column, line: Column) -> list[Column]:
     are NULL.
     """
     s = F.variant_get(record, "$", _RECORD_STRUCT)
-    sent = F.from_json(line, ", ".join(f"{c} string" for c in LANDING_FIELDS))
+    sent = F.from_json(_numbers_quoted(line), ", ".join(f"{c} string" for c in LANDING_FIELDS))
     texts = {c: F.when(s[c].rlike(_NUMBER_TEXT), F.coalesce(sent[c], s[c])).otherwise(s[c])
              for c in LANDING_FIELDS if c != "amount"}
     return [(amount_value(s["amount"]) if c == "amount" else texts[c]).alias(c) for c in LANDING_FIELDS]

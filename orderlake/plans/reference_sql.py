@@ -58,8 +58,8 @@ _FIELD_TEXT = ["order_id", "customer_id", "customer_email", "card_id", "zone", "
 _AMOUNT_JSON = """(CASE WHEN is_obj THEN CASE
     WHEN json_type(line, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(line, '$.amount') AS DOUBLE)
     WHEN json_type(line, '$.amount') = 'VARCHAR' THEN CASE
-      WHEN json_extract_string(line, '$.amount') IN ('NaN', '+NaN', '-NaN') THEN CAST('NaN' AS DOUBLE)
-      WHEN json_extract_string(line, '$.amount') IN ('Infinity', '+Infinity', 'INF', '+INF') THEN CAST('Infinity' AS DOUBLE)
+      WHEN json_extract_string(line, '$.amount') = 'NaN' THEN CAST('NaN' AS DOUBLE)
+      WHEN json_extract_string(line, '$.amount') IN ('Infinity', '+Infinity', '+INF') THEN CAST('Infinity' AS DOUBLE)
       WHEN json_extract_string(line, '$.amount') IN ('-Infinity', '-INF') THEN CAST('-Infinity' AS DOUBLE)
     END END END)"""
 

@@ -49,7 +49,8 @@ LINES = [
     "",                                              # blank: no row
     "   \t",                                         # white space only: no row
     '{"order_id":"h\\u00e9","extra":[1,2]}\r',       # escape decoded, undeclared ignored, CR tolerated
-    '{"order_id":null,"amount":"INF"}',              # JSON null and an infinity text
+    '{"order_id":null,"amount":"+INF"}',             # JSON null and an infinity text
+    '{"order_id":"i","amount":"INF","zone":"-NaN"}', # not one of the texts that stand for a number
 ]
 
 
@@ -68,6 +69,7 @@ def test_parse_lines(spark):
     assert len(broken) == 3 + 0  # truncated, trailing junk, array
     inf = [r for r in rows if r.amount is not None and math.isinf(r.amount)]
     assert len(inf) == 1 and inf[0].order_id is None
+    assert by_id["i"].amount is None and by_id["i"].zone == "-NaN"
     assert all(r.batch == "20250101T000000Z" for r in rows)
     assert all(r.source_file == "/lake/landing/x/batch=20250101T000000Z/f.json" for r in rows)
 
@@ -94,3 +96,11 @@ def test_bare_numbers_in_text_fields_keep_their_digits(spark):
                                   "line string, batch string, file_name string")
     row = parse_lines(lines).first()
     assert (row.customer_id, row.zone, row.order_id, row.card_id, row.amount) == ("12.50", "1e3", "7.10", "8", 2.5)
+
+
+def test_numbers_inside_texts_and_objects_stay_as_sent(spark):
+    from orderlake.sources import parse_lines
+    note = r'7 \\ 8 \" 9 ' * 5000
+    line = r'{"note":"%s","order_id":"a 1.50 \"2.0\"","zone":{"x":1.5,"y":"3"},"customer_id":-0.10,"amount":"NaN"}' % note
+    row = parse_lines(spark.createDataFrame([(line, "b", "f")], "line string, batch string, file_name string")).first()
+    assert (row.order_id, row.zone, row.customer_id) == ('a 1.50 "2.0"', '{"x":1.5,"y":"3"}', "-0.10")
