@@ -22,7 +22,8 @@ def log_entry(spark: SparkSession, run_id: str, step: str, rows: int, note: str
               clock: dt.datetime | None = None) -> DataFrame:
     """One log row; ``clock`` defaults to the current UTC time."""
     at = clock or dt.datetime.now(dt.timezone.utc)
-    return spark.createDataFrame([(at, run_id, step, int(rows), note)], LOG_SCHEMA)
+    typed = zip((at, run_id, step, int(rows), note), LOG_SCHEMA.split(", "))
+    return spark.range(1, numPartitions=1).select(*[F.lit(v).cast(c.split()[1]).alias(c.split()[0]) for v, c in typed])
 
 
 def latest_entries(log: DataFrame) -> DataFrame:

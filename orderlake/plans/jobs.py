@@ -25,6 +25,7 @@ from ..sources import TableStore, batch_range, configure, parse_lines, read_or_n
 from ..sources.snapshots import SnapshotTable
 from ..streaming.live import FEED_SCHEMA
 from . import pipeline
+from .lasting import OrderTables
 
 # Default parameters of the jobs.
 LATE_MAX_LAG_SECONDS = 24 * 3600
@@ -58,10 +59,14 @@ def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, run_dir(spark, job))
 
 
+def _batches(df: DataFrame) -> list[str]:
+    """The distinct batch stamps, ascending (a calendar, so a small list)."""
+    return [r[0] for r in df.select("batch").where(F.col("batch").isNotNull()).distinct().orderBy("batch").collect()]
+
+
 def middle_batch(df: DataFrame) -> str | None:
-    """Lower middle of the distinct batch stamps (a calendar, so a small list)."""
-    stamps = [r[0] for r in df.select("batch").where(F.col("batch").isNotNull()).distinct()
-              .orderBy("batch").collect()]
+    """Lower middle of the distinct batch stamps."""
+    stamps = _batches(df)
     return stamps[(len(stamps) - 1) // 2] if stamps else None
 
 
@@ -149,14 +154,31 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(pipeline.CURRENT).select(*CURRENT_COLUMNS)
 
 
+def _loaded(spark: SparkSession, data_dir: str, job: str, feed: DataFrame) -> OrderTables:
+    """Lasting tables that hold the given landed versions."""
+    tables = OrderTables(spark, run_dir(spark, job))
+    tables.load(feed, _batches(feed), _table(spark, data_dir, "column_classes"))
+    return tables
+
+
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh gold after a merge by recomputing only the order days the merge touched."""
+    """Load the batches after the middle batch into existing tables, rewriting only the gold days they touch."""
     _, _, old, new = _split_feed(spark, data_dir)
-    store = _store(spark, "incremental_gold")
-    pipeline.build_current(store, old)
-    store.replace(pipeline.GOLD, metrics.daily_revenue(store.read(pipeline.CURRENT)))
-    pipeline.merge_and_refresh_gold(store, new)
-    return store.read(pipeline.GOLD)
+    tables = _loaded(spark, data_dir, "incremental_gold", old)
+    tables.load(new, _batches(new), _table(spark, data_dir, "column_classes"))
+    return tables.gold()
+
+
+def withdraw_batch(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
+    """Take a batch back out of bronze, current orders and gold; returns what became of its orders.
+
+    Without a ``batch`` it is the one with most rows, the newest of several.
+    """
+    feed = _feed(spark, data_dir)
+    if batch is None:
+        largest = feed.groupBy("batch").count().agg(F.max(F.struct("count", "batch")).alias("b")).first()["b"]
+        batch = largest["batch"] if largest else ""
+    return _loaded(spark, data_dir, "withdraw_batch", feed).withdraw(batch, _table(spark, data_dir, "column_classes"))
 
 
 def backfill_dates(feed: DataFrame, after: str) -> DataFrame:
@@ -169,11 +191,7 @@ def backfill_dates(feed: DataFrame, after: str) -> DataFrame:
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the gold days touched by later batches into a gold built from earlier ones."""
     feed, x, old, _ = _split_feed(spark, data_dir)
-    store = _store(spark, "gold_backfill")
-    store.replace(pipeline.GOLD, metrics.daily_revenue(versions.current_orders(old)))
-    days = backfill_dates(feed, x)
-    pipeline.backfill_days(store, feed, days)
-    return pipeline.gold_of_days(store.read(pipeline.GOLD), days)
+    return _loaded(spark, data_dir, "gold_backfill", old).backfill(backfill_dates(feed, x), feed)
 
 
 def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

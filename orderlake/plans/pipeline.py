@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import LANDING_FIELDS, LANDING_SCHEMA, utc_date
-from ..operators.metrics import GOLD_COLUMNS, daily_revenue, reconcile, refresh_days, touched_days
+from ..functions import LANDING_FIELDS, LANDING_SCHEMA
+from ..operators.metrics import daily_revenue, reconcile
 from ..operators.quality import ChecksFailed, enforce_checks, silver_checks
 from ..operators.runlog import log_entry
 from ..operators.versions import current_orders, upsert_current
@@ -31,7 +31,6 @@ BRONZE_SCHEMA = (T.StructType(list(LANDING_SCHEMA.fields))
 
 BRONZE, CURRENT, GOLD, RUN_LOG = "bronze", "current_orders", "gold_daily_revenue", "run_log"
 HIGH_WATER = "bronze_high_water"
-NEXT_CURRENT = "current_orders_next"
 NEXT_GOLD = "gold_daily_revenue_next"
 
 
@@ -41,7 +40,8 @@ def read_bronze(store: TableStore) -> DataFrame:
     return df.select(*BRONZE_COLUMNS)
 
 
-def _bronze_rows(records: DataFrame, ingested_at: dt.datetime | None) -> DataFrame:
+def bronze_rows(records: DataFrame, ingested_at: dt.datetime | None) -> DataFrame:
+    """Landed records with their ingest time, one instant for all rows of a load."""
     at = F.lit(ingested_at).cast("timestamp") if ingested_at else F.current_timestamp()
     return records.select(*LANDING_FIELDS, "batch", "source_file", at.alias("ingested_at"))
 
@@ -65,7 +65,7 @@ def log_step(store: TableStore, run_id: str, step: str, rows: int, note: str | N
 def ingest_bronze(store: TableStore, records: DataFrame, run_id: str = "manual",
                   ingested_at: dt.datetime | None = None) -> int:
     """Replace bronze with every landed record plus its ingest time; log the bronze size."""
-    n = store.replace(BRONZE, _by_batch(_bronze_rows(records, ingested_at)), partition_by=("batch",))
+    n = store.replace(BRONZE, _by_batch(bronze_rows(records, ingested_at)), partition_by=("batch",))
     log_step(store, run_id, "bronze", n, f"replaced bronze with {n} landed records")
     return n
 
@@ -83,7 +83,7 @@ def ingest_bronze_incremental(store: TableStore, records: DataFrame, high_water:
         marks = store.read_or_none(HIGH_WATER)
         high_water = marks.agg(F.max("batch")).first()[0] if marks is not None else None
     new = records if high_water is None else records.where(F.col("batch") > F.lit(high_water))
-    rows = _bronze_rows(new, ingested_at)
+    rows = bronze_rows(new, ingested_at)
     (_by_batch(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(store.location(BRONZE)))
     stored = read_bronze(store)
@@ -138,41 +138,3 @@ def run_orders(store: TableStore, records: DataFrame, column_classes: DataFrame,
 def merge_changes(store: TableStore, changes: DataFrame) -> int:
     """Merge newly landed versions into the stored current orders (repeat-safe)."""
     return store.replace(CURRENT, upsert_current(store.read(CURRENT), changes))
-
-
-def refresh_gold(store: TableStore, before: DataFrame, after: DataFrame, changes: DataFrame) -> int:
-    """Recompute the gold days touched by a merge; other gold rows stay as they were.
-
-    ``before`` and ``after`` must stay readable while this runs: pass tables
-    that are not replaced in between (see :func:`merge_and_refresh_gold`).
-    """
-    days = touched_days(before, after, changes)
-    return store.replace(GOLD, refresh_days(store.read(GOLD), after, days))
-
-
-def merge_and_refresh_gold(store: TableStore, changes: DataFrame) -> int:
-    """Merge changes into current orders and recompute the gold days they touched.
-
-    The merged table is written aside first, gold is refreshed from the old
-    and new tables, and only then does the merged table replace current
-    orders. A run that stops half way leaves gold and current orders as a
-    merge would make them, so repeating it is safe.
-    """
-    before = store.read(CURRENT)
-    store.replace(NEXT_CURRENT, upsert_current(before, changes))
-    after = store.read(NEXT_CURRENT)
-    refresh_gold(store, before, after, changes)
-    return store.replace(CURRENT, after)
-
-
-def backfill_days(store: TableStore, landed: DataFrame, days: DataFrame) -> int:
-    """Replace the gold rows of the chosen order days with a recomputation from landed versions."""
-    d = days.select("order_date").distinct()
-    current = current_orders(landed)
-    mine = current.join(d, utc_date(current["order_ts"]).eqNullSafe(d["order_date"]), "left_semi")
-    return store.replace(GOLD, refresh_days(store.read(GOLD), mine, d))
-
-
-def gold_of_days(gold: DataFrame, days: DataFrame) -> DataFrame:
-    d = days.select("order_date").distinct()
-    return gold.join(d, gold["order_date"].eqNullSafe(d["order_date"]), "left_semi").select(*GOLD_COLUMNS)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import LANDING_FIELDS, LANDING_SCHEMA, is_blank, record_fields, record_variant
+from .tables import folder_names
 
 
 def read_landing_lines(
@@ -29,13 +30,21 @@ def read_landing_lines(
     ``from_batch`` and ``to_batch`` bound the batch stamps inclusively. With a bound,
     only the names of the batch folders are listed, and Spark gets the folders in range.
     """
-    paths = [root]
-    if from_batch is not None or to_batch is not None:
-        paths = [p for stamp, p in batch_folders(spark, root)
-                 if (from_batch is None or stamp >= from_batch) and (to_batch is None or stamp <= to_batch)]
-        if not paths:
-            return spark.createDataFrame([], "batch string, file_name string, line string")
-    df = (
+    if from_batch is None and to_batch is None:
+        return _read_lines(spark, root, [root])
+    return read_batches(spark, root, [stamp for stamp in landed_batches(spark, root)
+                                      if (from_batch is None or stamp >= from_batch) and (to_batch is None or stamp <= to_batch)])
+
+
+def read_batches(spark: SparkSession, root: str, stamps: list[str]) -> DataFrame:
+    """Lines of the landing files of the given batches; no other folder is listed or opened."""
+    if not stamps:
+        return spark.createDataFrame([], "batch string, file_name string, line string")
+    return _read_lines(spark, root, [f"{root.rstrip('/')}/batch={stamp}" for stamp in stamps])
+
+
+def _read_lines(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    return (
         spark.read.schema("value string, batch string")
         .option("lineSep", "\n")
         .option("basePath", root)
@@ -46,15 +55,11 @@ def read_landing_lines(
             F.col("value").alias("line"),
         )
     )
-    return df.where(batch_range(F.col("batch"), from_batch, to_batch))
 
 
-def batch_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """(stamp, path) of every batch folder directly under ``root``, without listing the files inside."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
-    names = [(f.getPath().getName(), f.getPath().toString()) for f in found if f.isDirectory()]
-    return sorted((name.removeprefix("batch="), path) for name, path in names if name.startswith("batch="))
+def landed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Stamps of the batch folders directly under ``root``, ascending."""
+    return [name.removeprefix("batch=") for name in folder_names(spark, root) if name.startswith("batch=")]
 
 
 def batch_range(batch: Column, from_batch: str | None, to_batch: str | None) -> Column:

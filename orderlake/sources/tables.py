@@ -1,8 +1,8 @@
 """Path-based tables, the run workspace and the session settings jobs rely on.
 
 Tables are Parquet folders under one root. Replacing a table writes a new version
-beside the old one and then records it as the newest, so readers always find a
-complete table.
+beside the old one. Readers take the newest version that carries the mark Spark
+leaves when a write is complete.
 """
 
 from __future__ import annotations
@@ -43,12 +43,45 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/orderlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of this run and return a frame that reads it back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _on_store(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, at = _on_store(spark, path)
+    return store.exists(at)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, sorted, without listing what they hold; none when it does not exist."""
+    store, at = _on_store(spark, path)
+    return sorted(f.getPath().getName() for f in store.listStatus(at) if f.isDirectory()) if store.exists(at) else []
+
+
+def newest_version(spark: SparkSession, path: str, before: str | None = None) -> str | None:
+    """The greatest version ``x`` of the folders ``v=x`` under ``path`` that Spark finished writing, below ``before`` if given."""
+    for name in reversed(folder_names(spark, path)):
+        version = name.removeprefix("v=")
+        if name.startswith("v=") and (before is None or version < before) and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return version
+    return None
+
+
 def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """Read a table folder, or return None when the folder does not exist."""
+    """Read a table folder, or return None when there is no such folder or Spark wrote nothing to it yet."""
     try:
-        return spark.read.format(fmt).load(path)
+        return spark.read.format(fmt).load(path) if path_exists(spark, path) else None
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+        if "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
         raise
 
@@ -66,8 +99,7 @@ class TableStore:
 
     def location(self, name: str) -> str:
         """The folder of a table's newest complete version, or its own folder when it was only appended to."""
-        versions = read_or_none(self.spark, f"{self.path(name)}/_versions")
-        newest = None if versions is None else versions.agg(F.max("version")).first()[0]
+        newest = newest_version(self.spark, self.path(name))
         return self.path(name) if newest is None else f"{self.path(name)}/v={newest}"
 
     def read(self, name: str) -> DataFrame:
@@ -87,8 +119,6 @@ class TableStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).partitionBy(*partition_by)
          .save(f"{self.path(name)}/v={version}"))
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(
-            f"{self.path(name)}/_versions")
         return obs.get["rows"]
 
     def materialize_sql(self, name: str, query: str, views: dict[str, DataFrame] | None = None) -> int:

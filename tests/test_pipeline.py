@@ -10,6 +10,7 @@ from orderlake.operators.metrics import daily_revenue
 from orderlake.operators.quality import ChecksFailed
 from orderlake.operators.versions import current_orders
 from orderlake.plans import pipeline
+from orderlake.plans.lasting import OrderTables
 from orderlake.sources import TableStore, read_landing, run_dir, write_landing
 
 CLASSES = "table_name string, column_name string, class string, meaning string"
@@ -78,33 +79,28 @@ def test_incremental_bronze_per_batch_equals_full_load_and_repeats_add_nothing(s
 
 def test_merge_then_refresh_gold_equals_full_rebuild(spark, feed):
     stamps = [r[0] for r in feed.select("batch").distinct().orderBy("batch").collect()]
-    cut = stamps[len(stamps) // 3]
-    old, new = feed.where(F.col("batch") <= cut), feed.where(F.col("batch") > cut)
-    store = TableStore(spark, run_dir(spark, "test_merge"))
-    pipeline.build_current(store, old)
-    store.replace(pipeline.GOLD, daily_revenue(store.read(pipeline.CURRENT)))
-    pipeline.merge_and_refresh_gold(store, new)
-    pipeline.merge_and_refresh_gold(store, new)
-    assert _rows(store.read(pipeline.CURRENT)) == _rows(current_orders(feed))
-    assert _rows(store.read(pipeline.GOLD)) == _rows(daily_revenue(current_orders(feed)))
+    cut = len(stamps) // 3
+    tables = OrderTables(spark, run_dir(spark, "test_merge"))
+    tables.load(feed.where(F.col("batch") < stamps[cut]), stamps[:cut], _classes(spark))
+    for _ in range(2):
+        tables.load(feed.where(F.col("batch") >= stamps[cut]), stamps[cut:], _classes(spark))
+    assert _rows(tables.current()) == _rows(current_orders(feed).select(*tables.current().columns))
+    assert _rows(tables.gold()) == _rows(daily_revenue(current_orders(feed)))
 
 
 def test_backfill_replaces_only_chosen_days(spark, feed):
-    stamps = [r[0] for r in feed.select("batch").distinct().orderBy("batch").collect()]
-    old = feed.where(F.col("batch") <= stamps[len(stamps) // 2])
-    store = TableStore(spark, run_dir(spark, "test_backfill"))
+    stamps = [r[0] for r in feed.select("batch").distinct().orderBy("batch").collect()][:60]
+    old = feed.where(F.col("batch") <= stamps[-1])
+    tables = OrderTables(spark, run_dir(spark, "test_backfill"))
+    tables.load(old, stamps, _classes(spark))
     stale = daily_revenue(current_orders(old))
-    store.replace(pipeline.GOLD, stale)
-    days = spark.createDataFrame([(r[0],) for r in stale.select("order_date").distinct().limit(3).collect()],
+    days = spark.createDataFrame([(r[0],) for r in stale.select("order_date").distinct().orderBy(F.desc("order_date")).limit(3).collect()],
                                  "order_date date")
-    pipeline.backfill_days(store, feed, days)
     chosen = {r[0] for r in days.collect()}
-    got = store.read(pipeline.GOLD)
-    fresh = daily_revenue(current_orders(feed))
-    assert _rows(got.where(F.col("order_date").isin(list(chosen)))) == _rows(
-        fresh.where(F.col("order_date").isin(list(chosen))))
-    assert _rows(got.where(~F.col("order_date").isin(list(chosen)) | F.col("order_date").isNull())) == _rows(
-        stale.where(~F.col("order_date").isin(list(chosen)) | F.col("order_date").isNull()))
+    got, fresh = tables.backfill(days, feed), daily_revenue(current_orders(feed))
+    assert _rows(got) == _rows(fresh.where(F.col("order_date").isin(list(chosen))))
+    other = ~F.col("order_date").isin(list(chosen)) | F.col("order_date").isNull()
+    assert _rows(tables.gold().where(other)) == _rows(stale.where(other))
 
 
 def test_table_from_sql_counts_and_stores_the_query_result(spark):
