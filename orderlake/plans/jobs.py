@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from ..functions import (CURRENT_COLUMNS, LANDING_FIELDS, batch_stamp, batch_time, record_variant, safe_amount,
                          safe_instant, utc_date)
-from ..operators import landing_checks, metrics, privacy, quality, runlog, signals, versions
+from ..operators import history, landing_checks, metrics, privacy, quality, rings, runlog, signals, versions
 from ..sources import TableStore, batch_range, configure, parse_lines, read_or_none, run_dir
 from ..sources.snapshots import SnapshotTable
+from ..sources.tables import stored
 from ..streaming.live import FEED_SCHEMA
 from . import pipeline
 from .lasting import OrderTables
+from .published import publish_orders
 
 # Default parameters of the jobs.
 LATE_MAX_LAG_SECONDS = 24 * 3600
@@ -118,6 +120,12 @@ def orders_end_to_end(spark: SparkSession, data_dir: str, run_id: str = "manual"
                                _table(spark, data_dir, "column_classes"), run_id)
 
 
+def publish_catalog(spark: SparkSession, data_dir: str, run_id: str = "manual") -> DataFrame:
+    """Landing lines to checked gold as catalog tables; returns their columns with meaning, class and table size."""
+    records = _landing_records(spark, data_dir)
+    return publish_orders(spark, run_dir(spark, "publish_catalog"), records, _table(spark, data_dir, "column_classes"), run_id)
+
+
 def run_log_append(spark: SparkSession, data_dir: str, run_id: str = "manual") -> DataFrame:
     """Append a silver step's row to an existing run log; earlier rows stay as they were."""
     store = _store(spark, "run_log_append")
@@ -521,6 +529,11 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.restatements_of_snapshots(tagged)
 
 
+def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure that gold ever showed, with the batches it held for."""
+    return history.gold_history(_feed(spark, data_dir))
+
+
 # Fraud signals -----------------------------------------------------------------------------
 
 def shared_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,6 +546,11 @@ def shared_cards_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.shared_cards_approx(_current(spark, data_dir), WINDOW_MINUTES, MIN_SHARED_CUSTOMERS)
 
 
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer of every ring of shared cards, with their orders and spend in it."""
+    return rings.fraud_rings(stored(_current(spark, data_dir), "current_orders"), WINDOW_MINUTES, MIN_SHARED_CUSTOMERS)
+
+
 def refund_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with at least four refunded current orders making up half or more of their orders."""
     return signals.refund_abuse(_current(spark, data_dir), MIN_REFUNDS, MIN_REFUND_RATE)

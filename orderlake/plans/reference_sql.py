@@ -8,6 +8,8 @@ DuckDB's JSON functions instead of variants. Times are returned as UTC
 timestamps without zone.
 """
 
+from ..functions import CURRENT_COLUMNS, LANDING_FIELDS
+
 # Strict ISO-8601 instant with whole seconds and an optional offset; no offset means UTC.
 _ISO = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$'"
 _ISO_BARE = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$'"
@@ -82,17 +84,34 @@ _NINE = "order_id, customer_id, customer_email, card_id, zone, amount, status, o
 BATCH_RANGE_SCAN_SQL = f"""WITH {LANDING_RECORDS_CTE}
 SELECT {_NINE}, batch FROM landing_records WHERE batch >= {_middle('landing_json')}"""
 
-# Gold built from the landing lines (the end-to-end run).
-ORDERS_END_TO_END_SQL = f"""WITH {LANDING_RECORDS_CTE},
+# Landing records with their values cast.
+LANDED_VERSIONS_CTE = f"""{LANDING_RECORDS_CTE},
 typed AS (
   SELECT order_id, customer_id, card_id, zone, {_amount('amount')} AS amount, status,
          {_instant('order_ts')} AS order_ts, {_instant('updated_at')} AS updated_at, batch, file_name AS source_file
-  FROM landing_records),
+  FROM landing_records)"""
+
+# Gold built from the landing lines (the end-to-end run).
+ORDERS_END_TO_END_SQL = f"""WITH {LANDED_VERSIONS_CTE},
 cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_VERSION_DESC}) AS rn FROM typed)
         WHERE rn = 1)
 SELECT CAST(order_ts AS DATE) AS order_date, zone, count(*) AS orders, CAST(sum(amount) AS DECIMAL(20,2)) AS revenue
 FROM cur WHERE status = 'delivered' GROUP BY ALL"""
 
+# The tables' sizes and gold's totals after one run per month over the landing lines.
+MONTHLY_RUNS_SQL = f"""WITH {LANDED_VERSIONS_CTE},
+months AS (SELECT substr(batch, 1, 6) AS month, max(batch) AS last_batch FROM landing_json GROUP BY ALL),
+loaded AS (SELECT last_batch, count(*) FILTER (WHERE substr(batch, 1, 6) = month) AS new_rows, count(*) AS bronze_rows
+           FROM months JOIN typed ON batch <= last_batch GROUP BY ALL),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY last_batch, order_id ORDER BY {_VERSION_DESC}) AS rn
+                       FROM months JOIN typed ON batch <= last_batch) WHERE rn = 1),
+silver AS (SELECT last_batch, count(*) AS silver_rows FROM cur GROUP BY ALL),
+gold AS (SELECT last_batch, CAST(order_ts AS DATE) AS order_date, zone, count(*) AS orders, sum(amount) AS revenue
+         FROM cur WHERE status = 'delivered' GROUP BY ALL)
+SELECT last_batch, new_rows, bronze_rows, silver_rows, count(*) AS gold_rows, sum(orders) AS delivered_orders,
+       CAST(sum(revenue) AS DECIMAL(30,2)) AS revenue
+FROM loaded JOIN silver USING (last_batch) JOIN gold USING (last_batch) GROUP BY ALL"""
+
 FILE_ROW_COUNTS_SQL = f"""WITH {LANDING_LINES_CTE}
 SELECT file_name, batch, count(*) AS lines, count(*) FILTER (WHERE is_blank) AS blank_lines,
        count(*) FILTER (WHERE NOT is_blank) AS records, count(*) FILTER (WHERE NOT is_blank AND NOT is_obj) AS broken
@@ -396,3 +415,54 @@ ZONE_CONFORMED_REVENUE_SQL = f"""WITH {CURRENT_ORDERS_CTE}
 SELECT CAST(order_ts AS DATE) AS order_date, lower(nfc_normalize(trim(zone))) AS zone_normal, count(*) AS orders,
        CAST(sum(amount) AS DECIMAL(20,2)) AS revenue, count(DISTINCT zone) AS spellings
 FROM current_orders WHERE status = 'delivered' GROUP BY ALL"""
+
+# Gold as of every batch, and per (day, zone) the longest runs of successive batches with equal figures.
+GOLD_HISTORY_SQL = f"""WITH {CURRENT_ORDERS_CTE},
+calendar AS (SELECT batch AS as_of, row_number() OVER (ORDER BY batch) AS n FROM (SELECT DISTINCT batch FROM order_feed)),
+per_batch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, batch ORDER BY {_VERSION_DESC}) AS rn FROM typed_feed) WHERE rn = 1),
+ranked AS (SELECT c.as_of, c.n, t.*, row_number() OVER (PARTITION BY c.as_of, order_id ORDER BY {_VERSION_DESC}) AS place
+           FROM calendar c JOIN (SELECT * EXCLUDE rn FROM per_batch) t ON t.batch <= c.as_of),
+shown AS (SELECT as_of, n, CAST(order_ts AS DATE) AS order_date, zone, count(*) AS orders, CAST(sum(amount) AS DECIMAL(20,2)) AS revenue
+          FROM ranked WHERE place = 1 AND status = 'delivered' GROUP BY ALL),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY order_date, zone, orders, revenue ORDER BY n) AS run FROM shown)
+SELECT order_date, zone, min(as_of) AS from_batch, nullif(max(as_of), (SELECT max(as_of) FROM calendar)) AS to_batch, orders, revenue
+FROM runs GROUP BY order_date, zone, orders, revenue, run"""
+
+# Customers joined by cards used in shared-card windows, by following links as far as they go.
+FRAUD_RINGS_SQL = f"""WITH RECURSIVE {CURRENT_ORDERS_CTE}, {_WINDOWED},
+shared AS (SELECT card_id, window_start FROM windowed WHERE card_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT customer_id) >= 6),
+used AS (SELECT customer_id, card_id, amount FROM windowed JOIN shared USING (card_id, window_start) WHERE customer_id IS NOT NULL),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM used a JOIN used b USING (card_id)),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+rings AS (SELECT a AS customer_id, min(b) AS ring_id FROM reached GROUP BY a)
+SELECT customer_id, ring_id, count(*) AS orders, CAST(sum(amount) AS DECIMAL(20,2)) AS spend
+FROM used JOIN rings USING (customer_id) GROUP BY ALL"""
+
+# The orders whose current row came from the largest batch, with their current row without that batch.
+WITHDRAW_BATCH_SQL = f"""WITH {CURRENT_ORDERS_CTE},
+chosen AS (SELECT batch AS gone FROM order_feed GROUP BY batch ORDER BY count(*) DESC, batch DESC LIMIT 1),
+remaining AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_VERSION_DESC}) AS rn
+                             FROM typed_feed, chosen WHERE batch <> gone) WHERE rn = 1)
+SELECT c.order_id, CASE WHEN r.batch IS NULL THEN 'removed' ELSE 'reverted' END AS change, c.status AS old_status, c.amount AS old_amount,
+       r.batch AS new_batch, r.status AS new_status, r.amount AS new_amount
+FROM current_orders c JOIN chosen ON c.batch = gone LEFT JOIN remaining r ON c.order_id IS NOT DISTINCT FROM r.order_id"""
+
+# Columns of the published tables in their declared types, with the best matching dictionary entry.
+_PUBLISHED = {
+    "bronze": [*[(c, "double" if c == "amount" else "string") for c in LANDING_FIELDS], ("batch", "string"), ("source_file", "string"), ("ingested_at", "timestamp")],
+    "silver": [(c, {"amount": "decimal(10,2)", "order_ts": "timestamp", "updated_at": "timestamp"}.get(c, "string")) for c in CURRENT_COLUMNS],
+    "gold": [("order_date", "date"), ("zone", "string"), ("orders", "bigint"), ("revenue", "decimal(20,2)")],
+}
+_PUBLISHED_ROWS = ", ".join(f"('{layer}', '{c}', '{t}')" for layer, columns in _PUBLISHED.items() for c, t in columns)
+PUBLISH_CATALOG_SQL = f"""WITH {LANDED_VERSIONS_CTE},
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_VERSION_DESC}) AS rn FROM typed) WHERE rn = 1),
+gold AS (SELECT CAST(order_ts AS DATE) AS d, zone FROM cur WHERE status = 'delivered' GROUP BY ALL),
+tables(layer, table_name, table_rows) AS (
+  SELECT 'bronze', 'bronze_orders', (SELECT count(*) FROM typed) UNION ALL SELECT 'silver', 'silver_orders', (SELECT count(*) FROM cur)
+  UNION ALL SELECT 'gold', 'gold_daily_revenue', (SELECT count(*) FROM gold)),
+columns(layer, column_name, data_type) AS (VALUES {_PUBLISHED_ROWS}),
+entries AS (SELECT c.layer, c.column_name, k.meaning, k.class,
+                   row_number() OVER (PARTITION BY c.layer, c.column_name ORDER BY k.column_name <> c.column_name, k.column_name) AS rn
+            FROM columns c JOIN column_classes k ON k.table_name = c.layer AND lower(k.column_name) = lower(c.column_name))
+SELECT t.table_name, c.column_name, c.data_type, e.meaning, e.class, t.table_rows
+FROM columns c JOIN tables t USING (layer) LEFT JOIN entries e ON e.layer = c.layer AND e.column_name = c.column_name AND e.rn = 1"""

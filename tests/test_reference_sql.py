@@ -59,6 +59,10 @@ PAIRS = {
     "never_completed": R.NEVER_COMPLETED_SQL,
     "landing_lag_profile": R.LANDING_LAG_PROFILE_SQL,
     "refund_latency": R.REFUND_LATENCY_SQL,
+    "publish_catalog": R.PUBLISH_CATALOG_SQL,
+    "gold_history": R.GOLD_HISTORY_SQL,
+    "fraud_rings": R.FRAUD_RINGS_SQL,
+    "withdraw_batch": R.WITHDRAW_BATCH_SQL,
     "zone_conformed_revenue": R.ZONE_CONFORMED_REVENUE_SQL,
 }
 
