@@ -11,7 +11,8 @@ neighbours. Clustered vectors need few, shapeless ones many.
 
 Equal vectors are one member that carries its smallest ids, so copies cost nothing and
 are never dropped. Members and queries of a part are dealt over blocks of bounded size,
-so that no task meets a whole part. Parts grow in number with the table.
+so that no task meets a whole part. There are LEAST_PARTS to MOST_PARTS parts, by the table's
+size; a table of more than MOST_PARTS * MEMBERS_PER_PART distinct vectors has larger parts.
 
 Vectors that are null, zero, of another length than most, or that hold null or
 non-finite components take no part, nor do rows without an id. Repeated rows count
@@ -32,6 +33,7 @@ from .shared_tables import stored
 SAMPLE = 8192
 BLOCK = 4096
 MEMBERS_PER_PART = 1024
+LEAST_PARTS = 32
 MOST_PARTS = 128
 GRAPH_NEIGHBOURS = 10
 
@@ -113,8 +115,11 @@ class Router:
 
 
 def fit_router(vectors: np.ndarray, parts: int, recall: float) -> tuple[Router, int]:
-    """Learn the parts from sample vectors; also how many parts a query visits to find ``recall`` of its neighbours."""
-    if parts == 1 or len(vectors) <= 8 * GRAPH_NEIGHBOURS:
+    """Learn the parts from sample vectors; also how many parts a query visits to find ``recall`` of its neighbours.
+
+    Fewer vectors than a graph of neighbours needs teach nothing, and every query then visits all parts.
+    """
+    if len(vectors) <= 8 * GRAPH_NEIGHBOURS:
         dims = vectors.shape[1] if len(vectors) else 1
         return Router(np.zeros((dims, 1)), np.zeros(1), np.zeros((1, parts)), np.zeros(parts)), parts
     units = unit_rows(vectors)
@@ -180,7 +185,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
     rows = rows.where(F.size("vector") == (length.n if length else 0))
     members = stored(_members(rows, k + 1).withColumn("number", F.xxhash64("vector")), "neighbour-members")
     total = members.count()
-    parts = 1 << max(0, min(MOST_PARTS, total // MEMBERS_PER_PART).bit_length() - 1)
+    parts = 1 << min(MOST_PARTS, max(LEAST_PARTS, total // MEMBERS_PER_PART)).bit_length() - 1
     sample = members.orderBy("number").select("vector").limit(SAMPLE).toArrow().column("vector").combine_chunks()
     router, visited = fit_router(sample.flatten().to_numpy().reshape(len(sample), -1) if len(sample) else np.zeros((0, 1)),
                                  parts, recall)

@@ -103,6 +103,18 @@ def test_nearest_vectors_equal_brute_force_and_share_ties(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_nearest_among_clustered_vectors_by_few_parts(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(100, 16)).repeat(60, axis=0) + 0.2 * rng.normal(size=(6000, 16))
+    visited, fit = [], neighbours.fit_router
+    monkeypatch.setattr(neighbours, "fit_router", lambda *args: visited.append(fit(*args)) or visited[-1])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect()}
+    want = {(q, i) for q in range(0, 6000, 50) for _, i in _slow_nearest(list(range(6000)), vectors, q, 5)}
+    assert len(found) == len(want) == 600 and len(found & want) >= 0.9 * len(want)
+    assert visited[0][1] <= neighbours.LEAST_PARTS // 2
+
+
 def test_learned_parts_find_clustered_neighbours():
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(40, 16)).repeat(60, axis=0) + 0.2 * rng.normal(size=(2400, 16))
