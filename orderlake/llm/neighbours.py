@@ -117,11 +117,11 @@ class Router:
 def fit_router(vectors: np.ndarray, parts: int, recall: float) -> tuple[Router, int]:
     """Learn the parts from sample vectors; also how many parts a query visits to find ``recall`` of its neighbours.
 
-    Fewer vectors than a graph of neighbours needs teach nothing, and every query then visits all parts.
+    Fewer vectors than a graph of neighbours needs teach nothing; all vectors and queries then go to the first part.
     """
     if len(vectors) <= 8 * GRAPH_NEIGHBOURS:
         dims = vectors.shape[1] if len(vectors) else 1
-        return Router(np.zeros((dims, 1)), np.zeros(1), np.zeros((1, parts)), np.zeros(parts)), parts
+        return Router(np.zeros((dims, 1)), np.zeros(1), np.zeros((1, parts)), np.zeros(parts)), 1
     units = unit_rows(vectors)
     near = neighbour_graph(units, GRAPH_NEIGHBOURS)
     part = balanced_parts(near, parts)
@@ -154,7 +154,7 @@ def _search(k: int):
 
     def search(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if members.empty or queries.empty:
-            return pd.DataFrame({"query": [], "score": [], "ids": []})
+            return pd.DataFrame({"query": [], "score": [], "ids": pd.Series([], dtype=object)})
         own, asked = (np.stack(list(x.vector)).astype(np.float64) for x in (members, queries))
         own, asked = unit_rows(own), unit_rows(asked)
         out, most = [], min(k + 1, len(own))
