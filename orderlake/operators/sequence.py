@@ -1,7 +1,8 @@
 """Row numbers and previous-row values within ordered groups, whatever the size of a group.
 
 A window ``partitionBy(key).orderBy(...)`` sorts all rows of a key in one task, and one
-key can hold a large share of a feed. Here the rows are range-partitioned on (key, order)
+key can hold a large share of a feed. The rows per key are therefore counted first, which reads
+the key columns only. If no key has more than ONE_TASK_ROWS, such a window does. Else the rows are range-partitioned on (key, order)
 and stored with the number of their range, so both steps below see the same ranges:
 windows run within (key, range), and what a key needs from its earlier ranges (how many
 rows, or the last one) is added from a small table. Ranges are ordered by key first, so
@@ -18,6 +19,11 @@ from pyspark.sql import types as T
 from ..sources.tables import run_dir
 
 _RANGE = "_range"
+ONE_TASK_ROWS = 100_000
+
+
+def _keys_are_small(df: DataFrame, keys: list[str]) -> bool:
+    return (df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) <= ONE_TASK_ROWS
 
 
 def _ranged(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -38,6 +44,8 @@ def _add(rows: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
 
 def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
     """Add ``name``: 1, 2, 3… per key in ``order``, without gaps or shared numbers."""
+    if _keys_are_small(df, keys):
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     rows = _ranged(df, keys, order)
     before = F.sum("count").over(Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1))
     offsets = (rows.groupBy(*keys, _RANGE).count().withColumn("_before", before).where(F.col("_before") > 0)
@@ -56,6 +64,9 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], value: st
     is NULL.
     """
     flag = f"has_{name}"
+    if _keys_are_small(df, keys):
+        whole = Window.partitionBy(*keys).orderBy(*order, value)
+        return df.withColumns({name: F.lag(value).over(whole), flag: F.row_number().over(whole) > 1})
     rows = _ranged(df, keys, order)
     last = rows.groupBy(*keys, _RANGE).agg(F.max(F.struct(*order, F.col(value).alias("_value"))).alias("_last"))
     carried = (last.withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_RANGE)))

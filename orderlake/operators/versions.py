@@ -231,19 +231,15 @@ def order_history(feed: DataFrame, key: str = "order_id") -> DataFrame:
     """One row per order: versions, distinct payloads, first/last batch, batches, first and latest status."""
     rows = feed.where(F.col(key).isNotNull())
     order = F.struct(*version_order_asc(rows))
-    per_payload = rows.groupBy(key, *LANDING_FIELDS[1:]).agg(F.count(F.lit(1)).alias("n"))
-    payloads = per_payload.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_versions"))
-    summary = rows.groupBy(key).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.min("batch").alias("first_batch"),
-        F.max("batch").alias("last_batch"),
-        F.count_distinct("batch").alias("batches"),
-        F.min_by("status", order).alias("first_status"),
-        F.max_by("status", order).alias("latest_status"),
-    )
-    return summary.join(payloads, key).select(
-        key, "versions", "distinct_versions", "first_batch", "last_batch", "batches",
-        "first_status", "latest_status")
+    # One pass: first per order and payload, then per order. An order's batches are few, as is the whole calendar.
+    per_payload = rows.groupBy(key, *LANDING_FIELDS[1:]).agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("batch").alias("in"), F.min(F.struct(order.alias("o"), "status")).alias("first"),
+        F.max(F.struct(order.alias("o"), "status")).alias("last"))
+    return per_payload.groupBy(key).agg(
+        F.sum("n").alias("versions"), F.count(F.lit(1)).alias("distinct_versions"),
+        F.min(F.array_min("in")).alias("first_batch"), F.max(F.array_max("in")).alias("last_batch"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("in")))).cast("bigint").alias("batches"),
+        F.min("first")["status"].alias("first_status"), F.max("last")["status"].alias("latest_status"))
 
 
 def batch_calendar(feed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlake.operators import sequence
 from orderlake.operators.sequence import number_rows, with_previous
 from orderlake.operators.signals import shared_cards_approx
 from orderlake.operators.versions import rank_versions
@@ -27,7 +28,9 @@ def test_one_key_with_a_million_rows(spark, no_exchange_reuse):
     assert previous.where("(v > 0 and (prev is null or prev <> v - 1 or not has_prev)) or (v = 0 and has_prev)").count() == 0
 
 
-def test_many_keys_with_nulls_and_ties(spark):
+@pytest.mark.parametrize("most_rows", [0, sequence.ONE_TASK_ROWS])
+def test_many_keys_with_nulls_and_ties(spark, monkeypatch, most_rows):
+    monkeypatch.setattr(sequence, "ONE_TASK_ROWS", most_rows)
     rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5).alias("k"), (F.col("id") % 11).alias("a"), "id")
     order = [F.col("a"), F.col("id")]
     plain = rows.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
