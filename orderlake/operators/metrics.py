@@ -25,6 +25,12 @@ def daily_revenue(current: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")))
 
 
+def zone_load(current: DataFrame) -> DataFrame:
+    """Deliveries per zone and UTC hour of the order time, over all days; orders without a time have a NULL hour."""
+    hour = F.pmod(F.floor(F.unix_seconds("order_ts") / 3600), F.lit(24)).cast("int")
+    return current.where(F.col("status") == "delivered").groupBy("zone", hour.alias("hour")).agg(F.count("*").alias("deliveries"))
+
+
 def revenue_cube(gold: DataFrame) -> DataFrame:
     """Totals by (day, zone), by day, by zone and overall; ``grouping_id`` tells totals from NULL keys."""
     return (gold.cube("order_date", "zone")

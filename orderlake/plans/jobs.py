@@ -529,6 +529,11 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.restatements_of_snapshots(tagged)
 
 
+def courier_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per zone and hour of day, to plan how many couriers each zone needs."""
+    return metrics.zone_load(_current(spark, data_dir))
+
+
 def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure that gold ever showed, with the batches it held for."""
     return history.gold_history(_feed(spark, data_dir))

@@ -466,3 +466,7 @@ entries AS (SELECT c.layer, c.column_name, k.meaning, k.class,
             FROM columns c JOIN column_classes k ON k.table_name = c.layer AND lower(k.column_name) = lower(c.column_name))
 SELECT t.table_name, c.column_name, c.data_type, e.meaning, e.class, t.table_rows
 FROM columns c JOIN tables t USING (layer) LEFT JOIN entries e ON e.layer = c.layer AND e.column_name = c.column_name AND e.rn = 1"""
+
+# Deliveries per zone and UTC hour of the order time.
+COURIER_ZONE_LOAD_SQL = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT zone, CAST(hour(order_ts) AS INTEGER) AS hour, count(*) AS deliveries FROM current_orders WHERE status = 'delivered' GROUP BY ALL"""

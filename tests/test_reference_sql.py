@@ -60,6 +60,7 @@ PAIRS = {
     "landing_lag_profile": R.LANDING_LAG_PROFILE_SQL,
     "refund_latency": R.REFUND_LATENCY_SQL,
     "publish_catalog": R.PUBLISH_CATALOG_SQL,
+    "courier_zone_load": R.COURIER_ZONE_LOAD_SQL,
     "gold_history": R.GOLD_HISTORY_SQL,
     "fraud_rings": R.FRAUD_RINGS_SQL,
     "withdraw_batch": R.WITHDRAW_BATCH_SQL,
