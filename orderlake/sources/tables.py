@@ -16,11 +16,13 @@ from pyspark.errors import AnalysisException
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Session settings every job assumes: UTC clock, adaptive execution, lenient JSON keys."""
+    """Session settings every job assumes: UTC clock, adaptive execution, lenient JSON keys, stream state on disk."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 
