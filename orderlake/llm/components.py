@@ -11,13 +11,13 @@ from .shared_tables import stored
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+    least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")), "least-neighbours")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of these neighbours."""
-    least = edges.groupBy("a").agg(F.min("b").alias("root"))
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("root")), "least-neighbours")
     inner = edges.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b")
     return inner.unionByName(least.select("a", F.col("root").alias("b")))
 
@@ -27,7 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two star operations until the edges stay the same; they then form
     one star per component. No node's neighbours ever meet in one task: each
-    round is grouped minima and joins. Every round is stored in the shared
+    round is grouped minima and joins, and as the minima are stored first,
+    adaptive execution can split the join at a busy node. Every round is stored in the shared
     folder, so a lost executor costs one round at most. Edges of a node to
     itself or to null are ignored; no edges give no rows.
     """

@@ -64,7 +64,7 @@ class Run:
 
     @cached_property
     def spaces(self) -> np.ndarray:
-        return IS_SPACE[self.data]
+        return self.mapped(IS_SPACE)
 
     @cached_property
     def word_starts(self) -> np.ndarray:
@@ -78,18 +78,39 @@ class Run:
         """Words of document i are those numbered ``word_bounds[i]`` to ``word_bounds[i + 1]`` - 1."""
         return np.searchsorted(self.word_starts, self.bounds)
 
+    @cached_property
+    def character_starts(self) -> np.ndarray:
+        """Positions of all bytes that begin a UTF-8 character."""
+        return np.flatnonzero((self.data & 0xC0) != 0x80)
+
+    def characters(self) -> Run:
+        """The same documents with one number per character: its UTF-8 bytes, the first one lowest."""
+        starts = self.character_starts
+        lengths = np.diff(np.append(starts, len(self.data)))
+        codes = self.data[starts].astype(np.uint32)
+        for k in range(1, 4):
+            longer = np.flatnonzero(lengths > k)
+            codes[longer] |= self.data[starts[longer] + k].astype(np.uint32) << np.uint32(8 * k)
+        return Run(codes, np.searchsorted(starts, self.bounds))
+
+    def mapped(self, table: np.ndarray) -> np.ndarray:
+        """What a table of 256 entries gives for each byte, or for each character, where those above 255 count as 255."""
+        return table[self.data if self.data.dtype == np.uint8 else np.minimum(self.data, 255)]
+
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """Sums of a value per byte over each document."""
         total = np.concatenate(([0], np.cumsum(values, dtype=np.float64)))
         return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
     def ngrams(self, sizes: range, bits: int, letters: np.ndarray = ONE_SPACE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each n, the start positions of byte n-grams and their hash buckets.
+        """For each n, the start positions of n-grams of bytes (or characters) and their hash buckets.
 
         An n-gram lies in one document and may hold white space only at its two
         ends, so it tells where words begin and end but never joins two words.
         """
-        text = letters[self.data].astype(np.uint32)
+        text = self.mapped(letters).astype(np.uint32)
+        if self.data.dtype != np.uint8:
+            text = np.where(self.data < 256, text, self.data)
         room = np.repeat(self.bounds[1:], self.sizes) - np.arange(len(text))
         before = np.concatenate(([0], np.cumsum(self.spaces, dtype=np.int64)))
         code = np.zeros(len(text), np.uint32)

@@ -38,6 +38,11 @@ def host_of(url: str = "url") -> Column:
     return F.coalesce(F.translate(host, UPPER, UPPER.lower()), F.lit(""))
 
 
+def site_of(host: Column) -> Column:
+    """A host without user name, port and final dot, under which its pages' outcomes are summed."""
+    return F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
+
+
 def path_of(url: str = "url") -> Column:
     """What follows the host, up to ``?`` or ``#``."""
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
@@ -76,7 +81,9 @@ def with_domains(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
 
     The longest fitting rule decides, an exception before all others; without any
     the suffix is the last label. A host that is itself a suffix is its own domain.
+    So is an IP address; all addresses share the suffix ``[ip]``.
     """
+    address = F.col("host").rlike(r"^([0-9]{1,3}(\.[0-9]{1,3}){3}|\[.*\])$")
     rules = _suffix_table(suffixes)
     longest = max((tail.count(".") + 1 for tail in rules["tail"].to_pylist()), default=1)
     labels = F.split("host", r"\.")
@@ -85,8 +92,8 @@ def with_domains(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
     fitting = F.when(F.col("size") <= F.size(labels), F.struct("exception", "size"))
     found = (hosts.withColumn("tail", F.explode(tails)).join(F.broadcast(hosts.sparkSession.createDataFrame(rules)), "tail", "left")
              .groupBy(*hosts.columns).agg(F.coalesce(F.max(fitting)["size"], F.lit(1)).alias("size")))
-    return found.select(*hosts.columns, last(F.col("size")).alias("suffix"),
-                        last(F.least(F.col("size") + 1, F.size(labels))).alias("domain"))
+    return found.select(*hosts.columns, F.when(address, "[ip]").otherwise(last(F.col("size"))).alias("suffix"),
+                        F.when(address, F.col("host")).otherwise(last(F.least(F.col("size") + 1, F.size(labels)))).alias("domain"))
 
 
 def _strength(groups: DataFrame, level: str, parent: str) -> float:
@@ -140,9 +147,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], bad: Column, limit: floa
     ``suffixes`` are as for ``reputations``.
     """
     parsed = pages.select(F.col(key), host_of().alias("host"), path_of().alias("path"), bad.alias("bad"))
-    known = reputations(parsed.select("host", "bad"), suffixes=suffixes)
+    known = reputations(parsed.select(site_of(F.col("host")).alias("host"), "bad"), suffixes=suffixes).withColumnRenamed("host", "site")
     ruled = reduce(lambda c, r: c.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), ""))
-    return (parsed.drop("bad").withColumn("rule", matching_rule(list(rules))).join(known, "host", "left")
+    return (parsed.drop("bad").withColumns({"rule": matching_rule(list(rules)), "site": site_of(F.col("host"))}).join(known, "site", "left")
             .select(key, "host", "path", "rule",
                     F.coalesce(ruled, F.when(F.col("least_bad_share") > limit, "block"), F.lit("allow")).alias("verdict"),
                     "least_bad_share"))

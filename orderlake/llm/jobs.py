@@ -29,12 +29,6 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 SYMBOL_SHARE = 0.02
 """A page whose html has a greater share of ``#*$%`` characters counts as a bad page of its host."""
 
-TOXIC_WORDS = {
-    "insult": ["clown", "idiot", "loser", "moron", "scum", "trash"],
-    "contempt": ["disgusting", "pathetic", "stupid", "worthless"],
-}
-"""Common English abuse: names for a person, and words that belittle. They split toxic documents into categories."""
-
 
 def _short_batches(spark: SparkSession) -> None:
     """Texts are long, so Python workers get few at a time; this bounds their memory, not the results."""
@@ -75,7 +69,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
-    return docs.withColumn("_score", _learned_quality(spark, docs, folder)).where(F.col("_score") >= GOOD_QUALITY).drop("_score")
+    return docs.where(_learned_quality(spark, docs, folder) >= GOOD_QUALITY)
 
 
 def piece_model() -> pieces.PieceModel:
@@ -109,7 +103,7 @@ def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_regular(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return quality_rules.judge(docs, keep=tuple(docs.columns)).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return quality_rules.keep_regular(docs)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,10 +118,9 @@ def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability of every toxicity category for every document, and the verdict."""
-    docs, text = read_table(spark, folder, "documents"), F.lower("text")
-    marked = {name: (F.col("toxic") == 1) & text.rlike(rf"\b({'|'.join(words)})\b") for name, words in TOXIC_WORDS.items()}
-    categories = {**marked, "toxicity": F.col("toxic")}
+    """The probability that every document is of low quality, then that it is toxic, and the verdict."""
+    docs = read_table(spark, folder, "documents")
+    categories = {"low_quality": F.col("quality") == 0, "toxicity": F.col("toxic")}
     chain = toxicity_chain.fit(docs, read_table(spark, folder, "labels"), categories)
     scored = docs.select("doc_id", toxicity_chain.score(docs, chain, list(categories)).alias("p"))
     return scored.select("doc_id", "p.*").withColumn("toxic", F.col("toxicity") >= 0.5)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shared_tables import stored
+from .shared_tables import free_name, stored
 
 BUCKET_BITS = 12
 LEVELS = 3
@@ -96,9 +96,10 @@ def mix_report(docs: DataFrame, weights: list[int], share: float = 1.5, most: fl
 
 
 def mix(docs: DataFrame, weights: list[int], share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with its own columns."""
+    """The mixed corpus: every document as often as the mix takes it, with its own columns, whatever their names."""
     _, plan = plan_mix(docs, weights, share, most)
-    plan = plan.select(F.col("source").alias("_of"), F.col("whole").alias("_whole"), F.col("cut").alias("_cut"))
-    copies = F.col("_whole") + (_place() < F.col("_cut")).cast("int")
-    taken = docs.join(plan, docs["source"].eqNullSafe(plan["_of"])).withColumn("_copies", copies).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[f"`{c}`"] for c in docs.columns])
+    own, copy = free_name(docs, "_mix"), free_name(docs, "_copy")
+    plan = plan.select(F.struct("source", "whole", "cut").alias(own))
+    copies = F.col(f"{own}.whole") + (_place() < F.col(f"{own}.cut")).cast("int")
+    taken = docs.join(plan, F.col("source").eqNullSafe(F.col(f"{own}.source")))
+    return taken.select("*", F.explode(F.array_repeat(F.lit(True), copies)).alias(copy)).drop(own, copy)

@@ -174,8 +174,8 @@ def _distances(references: dict[str, tuple[np.ndarray, np.ndarray]]):
     return distances.asNondeterministic()
 
 
-def judge(docs: DataFrame, rules: Rules = Rules(), keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of every document with its counts, distances, ``base_failed`` and ``kept``."""
+def _judged(docs: DataFrame, rules: Rules, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of every document as own_0, own_1 and so on, with all that the rules find."""
     common = common_words(docs, rules.words_per_language)
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
@@ -192,5 +192,16 @@ def judge(docs: DataFrame, rules: Rules = Rules(), keep: tuple[str, ...] = ("doc
     odd_classes = (size >= rules.class_min_bytes) & (F.col("d.class_distance") > rules.class_distance)
     odd_words = (F.col("n_words") >= rules.word_min_words) & (F.col("d.word_distance") > rules.word_distance)
     judged = facts.withColumn("d", distances("classes", "common", "n_words"))
-    return judged.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(keep)], *COUNTS, "base_failed",
+    return judged.select(*[f"own_{i}" for i in range(len(keep))], *COUNTS, "base_failed",
                          (~F.col("base_failed") & ~odd_classes & ~odd_words).alias("kept"), "d.*")
+
+
+def judge(docs: DataFrame, rules: Rules = Rules(), key: str = "doc_id") -> DataFrame:
+    """The key of every document with its counts, ``base_failed``, ``kept`` and distances."""
+    return _judged(docs, rules, [key]).withColumnRenamed("own_0", key)
+
+
+def keep_regular(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The documents that pass the rules, with their own columns, whatever their names."""
+    kept = _judged(docs, rules, docs.columns).where("kept")
+    return kept.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(docs.columns)])

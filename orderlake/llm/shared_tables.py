@@ -15,6 +15,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def bounded_sample(rows: DataFrame, key: str, label: Column, per_label: int) -> DataFrame:
     """At most ``per_label`` keys of each label, chosen by hash, as (key, label).
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .flat_text import as_binary
-from .shared_tables import stored
+from .shared_tables import free_name, stored
 
 SEED = 42
 BITS = 64
@@ -200,11 +200,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Keep one document of every group: that with the smallest doc_id (nulls last), then content hash.
 
-    All columns of the kept document stay as they are. Of rows equal in every
-    column one stays.
+    All columns of the kept document stay as they are, whatever their names. Of
+    rows equal in every column one stays.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    keys = {"_own": F.xxhash64(*columns), "_own_2": F.xxhash64(F.lit(1), *columns)}
+    keys = {free_name(docs, "_own"): F.xxhash64(*columns), free_name(docs, "_own_2"): F.xxhash64(F.lit(1), *columns)}
     slim = stored(docs.select("doc_id", fingerprint("text", shingle).alias("print"),
                               *[value.alias(name) for name, value in keys.items()]), "simhash")
     rank = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", *keys)

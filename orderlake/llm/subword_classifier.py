@@ -1,7 +1,7 @@
 """A supervised text classifier over averaged embeddings of words and character n-grams.
 
-Every word, every pair of neighbouring words and every byte n-gram of three to
-five bytes is hashed into a bucket that holds a learned vector. A pair's hash is
+Every word, every pair of neighbouring words and every run of three to five
+characters is hashed into a bucket that holds a learned vector. A pair's hash is
 taken from the difference of its words' codes, so that all words repeated at once
 share one bucket and the model can learn what repetition means. A document is the average of its buckets' vectors,
 and a softmax layer over that average gives the class probabilities. Vectors and
@@ -33,7 +33,7 @@ SIZES = range(3, 6)
 
 
 def _features(run: Run) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    yield from run.ngrams(SIZES, BITS)
+    yield from ((run.character_starts[at], codes) for at, codes in run.characters().ngrams(SIZES, BITS))
     codes = run.word_codes()
     yield run.word_starts, (codes >> np.uint64(64 - BITS)).astype(np.uint32)
     inside = np.ones(len(codes) + 1, bool)

@@ -4,8 +4,8 @@ Categories are predicted in a fixed order. Each has a logistic model over the wo
 and word beginnings that a text contains (lower case, without punctuation) and over
 the probabilities of the categories before it. Beginnings of a few lengths stand for
 the stems of words with many endings. In training these probabilities are out of fold: they
-come from models that did not see the document, so later models learn how far the
-earlier ones can be trusted on new texts.
+come from models that saw neither the document nor a copy of it, so later models learn
+how far the earlier ones can be trusted on new texts.
 
 Models are trained on at most ``per_label`` documents with and without the last
 category, chosen by hash; they use the words whose frequency differs beyond chance
@@ -16,6 +16,7 @@ the base rate. Repeated rows get equal scores; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +136,7 @@ def train(words: list[np.ndarray], marks: np.ndarray, weight: np.ndarray, most_w
     chain = ToxicityChain(distinct[chosen], [])
     cut = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(int)
     present = chain._present(codes, cut)
-    fold = np.arange(texts) % FOLDS
+    fold = np.array([crc32(w.tobytes()) % FOLDS for w in words], int)
     earlier = np.zeros((texts, 0))
     for k in range(categories):
         unseen = np.zeros(texts)
@@ -152,10 +153,11 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], key:
     """Train on labelled documents; ``categories`` maps names to 0/1 columns over ``text`` and the label columns.
 
     The last category must be a column of ``labels`` alone; it balances the sample.
+    ``text`` is always that of ``docs``.
     """
     final = list(categories.values())[-1]
     chosen = bounded_sample(labels, key, final, per_label).select(key)
-    unique = labels.groupBy(key).agg(*[F.max(c).alias(c) for c in labels.columns if c != key])
+    unique = labels.groupBy(key).agg(*[F.max(c).alias(c) for c in labels.columns if c not in (key, "text")])
     marks = F.array(*[F.coalesce(c.cast("int"), F.lit(0)) for c in categories.values()]).alias("marks")
     sample = (docs.select(key, "text").join(F.broadcast(unique.join(chosen, key)), key).select("text", marks)
               .mapInArrow(_distinct_words, "marks array<int>, words array<long>").toArrow())

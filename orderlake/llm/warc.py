@@ -17,6 +17,7 @@ responses, or all revisit the same page. Pages without a page_id are never refer
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -111,8 +112,13 @@ def read_records(source: BinaryIO) -> Iterator[dict]:
                "payload": payload if fields["warc-type"] == "response" else None}
 
 
-def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+def arrow_uri(path: str) -> str:
+    """A path as Spark takes it, as Arrow takes it: with a scheme, and ``s3`` for Hadoop's names of it."""
+    return re.sub(r"^s3[an]://", "s3://", path) if "://" in path or path.startswith("file:") else f"file://{path}"
+
+
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:

@@ -70,9 +70,24 @@ def test_hosts_lean_on_their_registered_domain(spark):
     assert len(found) == len(rows) and found["x0.bad.com.cn"] > found["x.good.com.cn"]
 
 
+def test_pages_of_one_site_count_together_whatever_port_or_final_dot(spark):
+    hosts = ["spam.net", "spam.net:8080", "spam.net.", "me@spam.net.:80"]
+    rows = [(i, f"http://{hosts[i % 4]}/p", True) for i in range(40)] + [(100 + i, f"http://10.{i % 2}.7.1/", i % 2 == 1) for i in range(80)]
+    rows += [(200 + i, f"http://site{i}.net/p", False) for i in range(100)] + [(300, "http://[::1]:80/", False)]
+    found = {r.page_id: r for r in host_reputation.judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string, bad boolean"), {"org/": "allow"}, F.col("bad")).collect()}
+    assert len({found[i].least_bad_share for i in range(40)}) == 1 and found[0].verdict == "block"
+    assert found[1].host == "spam.net:8080" and (found[100].verdict, found[101].verdict) == ("allow", "block")
+
+
+def test_archive_paths_for_arrow():
+    assert [warc.arrow_uri(p) for p in ("s3a://b/x", "s3n://b/x", "s3://b/x", "hdfs://n/x", "/x", "file:/x")] == [
+        "s3://b/x", "s3://b/x", "s3://b/x", "hdfs://n/x", "file:///x", "file:/x"]
+
+
 def test_registered_domains_follow_the_suffix_rules(spark):
     want = {"a.b.example.com": ("com", "example.com"), "a.b.co.kr": ("co.kr", "b.co.kr"), "com.tr": ("com.tr", "com.tr"),
-            "a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"), "ck": ("ck", "ck"), "": ("", ""),
+            "a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"), "ck": ("ck", "ck"), "": ("", ""), "10.0.1.1": ("[ip]", "10.0.1.1"),
             "a.b.unlisted": ("unlisted", "b.unlisted"), "a.b.公司.cn": ("公司.cn", "b.公司.cn"),
             "a.b.xn--55qx5d.cn": ("xn--55qx5d.cn", "b.xn--55qx5d.cn")}
     hosts = spark.createDataFrame([(h,) for h in want], "host string")

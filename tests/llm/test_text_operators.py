@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import (language_mixture, mixing, pieces, quality_rules, simhash, subword_classifier,
                            toxicity_chain)
-from orderlake.llm.flat_text import fold
+from orderlake.llm.flat_text import flat_runs, fold
 from orderlake.llm.shared_tables import bounded_sample
 
 ODD_TEXTS = [None, "", " \t\n", "a", "The cat ▁ sat\r\non  the mat\n", "\u00e9\u00e0 \U0001f600 \x00", "word " * 5000, "x" * 30_000]
@@ -86,6 +86,28 @@ def test_toxicity_chain_finds_abuse(spark, corpus, labels):
     assert len(rows) == docs.count()
 
 
+def test_toxicity_of_documents_not_trained_on(spark, corpus, labels):
+    # the insults are made up for the test
+    rnd = random.Random(9)
+    rows = [(i, f"{_text(rnd, 'en', 80)} {'you %s!' % rnd.choice(['Grobnik', 'Flarn']) if i % 5 == 0 else ''}", None, None) for i in range(900)]
+    docs = _docs(spark, rows)
+    marks = spark.createDataFrame([(i, int(i % 10 > 0), int(i % 5 == 0), "clashing") for i in range(600)],
+                                  "doc_id long, quality int, toxic int, text string")
+    categories = {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic")}
+    chain = toxicity_chain.fit(docs, marks, categories)
+    unseen = docs.where("doc_id >= 600")
+    found = unseen.select("doc_id", toxicity_chain.score(unseen, chain, list(categories)).alias("p")).select("doc_id", "p.toxic").collect()
+    assert sum((r.toxic > 0.5) == (r.doc_id % 5 == 0) for r in found) >= 0.98 * len(found)
+
+
+def test_characters_of_a_run():
+    run = next(flat_runs(pa.array(["aé", None, "漢😀 a"])))
+    chars = run.characters()
+    want = [int.from_bytes(c.encode(), "little") for c in "aé漢😀 a"]
+    assert chars.data.tolist() == want and chars.bounds.tolist() == [0, 2, 2, 6]
+    assert run.character_starts.tolist() == [0, 1, 3, 6, 10, 11]
+
+
 def _slow_measure(text):
     words = [w for w in (text or "").replace("\t", " ").replace("\n", " ").replace("\r", " ").replace("\v", " ").replace("\f", " ").split(" ") if w]
     windows = Counter(zip(words, words[1:], words[2:]))
