@@ -9,7 +9,8 @@ domain's around that of its suffix, and the suffix's around that of all pages. H
 strongly a level holds to the one above is estimated from how much the groups
 differ. A host with few pages thus leans on its relatives. It is blocked if even
 the lower bound of its posterior share of bad pages is above the limit. A group's
-prior never counts the group's own pages. Suffixes are those under which names are
+prior never counts the group's own pages, and it weighs no more than the pages it
+rests on, so a host alone in its domain is judged by its own record. Suffixes are those under which names are
 registered, such as ``com`` and ``co.uk``, by the rules of the Public Suffix List.
 
 A url that is null or has no ``://`` has an empty host and path; such pages share
@@ -108,6 +109,11 @@ def _strength(groups: DataFrame, level: str, parent: str) -> float:
     return min(1000.0, max(2.0, 1 / related - 1)) if related > 0 else 1000.0
 
 
+def _at_most(strength: float, known: Column) -> Column:
+    """The strength of a prior whose mean is itself known from only so many pages: the two uncertainties add up."""
+    return 1 / (1 / F.lit(strength) + 1 / known)
+
+
 def reputations(outcomes: DataFrame, bound: float = 1.64, suffixes: Iterable[str] | None = None) -> DataFrame:
     """(host, bad_share, least_bad_share) from pages with ``host`` and a boolean ``bad``.
 
@@ -127,12 +133,12 @@ def reputations(outcomes: DataFrame, bound: float = 1.64, suffixes: Iterable[str
     sums["suffix"] = sums["suffix"].withColumns(every)
     sums["domain"] = sums["domain"].join(sums["suffix"], "suffix")
     sums["host"] = sums["host"].join(sums["domain"].drop("suffix"), "domain")
-    mean = F.col("all_bad") / F.col("all_n")
+    mean, known = F.col("all_bad") / F.col("all_n"), F.col("all_n")
     for level, below, parent in (("suffix", "domain", "all"), ("domain", "host", "suffix")):
-        strength = _strength(sums[level], level, parent)
+        strength = _at_most(_strength(sums[level], level, parent), known)
         others = (F.col(f"{level}_bad") - F.col(f"{below}_bad"), F.col(f"{level}_n") - F.col(f"{below}_n"))
-        mean = (others[0] + strength * mean) / (others[1] + strength)
-    strength = _strength(sums["host"], "host", "domain")
+        mean, known = (others[0] + strength * mean) / (others[1] + strength), others[1] + strength
+    strength = _at_most(_strength(sums["host"], "host", "domain"), known)
     good, bad = F.col("host_n") - F.col("host_bad") + strength * (1 - mean), F.col("host_bad") + strength * mean
     size = good + bad
     return sums["host"].select("host", (bad / size).alias("bad_share"), F.greatest(
