@@ -118,7 +118,7 @@ class OrderTables:
         held = self._current.read().join(days, "day", "left_semi").select(*CURRENT_COLUMNS)
         merged = stored(_with_day(upsert_current(held, changes)), "current_orders_next")
         if not every_day:
-            days = stored(touched_days(held, merged.select(*CURRENT_COLUMNS), keys).select(day_name(F.col("order_date"))), "days_touched")
+            days = stored(touched_days(held, merged.select(*CURRENT_COLUMNS)).select(day_name(F.col("order_date"))), "days_touched")
         self._publish(merged, days, column_classes, run_id)
 
     def withdraw(self, batch: str, column_classes: DataFrame, run_id: str = "manual") -> DataFrame:
