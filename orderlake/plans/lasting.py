@@ -15,10 +15,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import CURRENT_COLUMNS, typed_versions, utc_date
+from ..functions import CURRENT_COLUMNS
 from ..operators.metrics import GOLD_COLUMNS, daily_revenue, touched_days
 from ..operators.quality import enforce_checks, silver_checks
 from ..operators.versions import current_orders, upsert_current
@@ -26,18 +26,9 @@ from ..sources.landing import empty_records, landed_batches, parse_lines, read_b
 from ..sources.partitions import PartitionedTable
 from ..sources.tables import TableStore, stored
 from . import pipeline
+from .merges import day_name, days_held, order_days, with_day
 
 WITHDRAWN = "withdrawn_batches"
-NO_DAY = "none"
-
-
-def day_name(day: Column) -> Column:
-    """The partition of an order day."""
-    return F.coalesce(day.cast("string"), F.lit(NO_DAY)).alias("day")
-
-
-def _with_day(current: DataFrame) -> DataFrame:
-    return current.withColumn("day", day_name(utc_date("order_ts")))
 
 
 def _of_orders(rows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
@@ -112,11 +103,10 @@ class OrderTables:
 
     def _merge(self, changes: DataFrame, column_classes: DataFrame, run_id: str, every_day: bool) -> None:
         """Merge landed versions into current orders, reading only the days on which their orders were or are now."""
-        keys = stored(_with_day(typed_versions(changes)).select("order_id", "day").distinct(), "changed_orders")
-        before = _of_orders(self._current.read().select("order_id", "day"), keys, "left_semi")
-        days = stored(before.select("day").union(keys.select("day")).distinct(), "days_read")
+        changed, current = order_days(changes), self._current.read()
+        days = stored(days_held(current, changed).union(changed.select("day")).distinct(), "days_read")
         held = self._current.read().join(days, "day", "left_semi").select(*CURRENT_COLUMNS)
-        merged = stored(_with_day(upsert_current(held, changes)), "current_orders_next")
+        merged = stored(with_day(upsert_current(held, changes, one_pass=True)), "current_orders_next")
         if not every_day:
             days = stored(touched_days(held, merged.select(*CURRENT_COLUMNS)).select(day_name(F.col("order_date"))), "days_touched")
         self._publish(merged, days, column_classes, run_id)
@@ -131,7 +121,7 @@ class OrderTables:
         self.store.append(WITHDRAWN, self._names([batch]))
         gone = stored(self._current.read().where(F.col("batch") == batch), "withdrawn_orders")
         rest = self._bronze.read().where(F.col("batch") != batch)
-        back = stored(_with_day(current_orders(_of_orders(rest, gone, "left_semi"))), "restored_orders")
+        back = stored(with_day(current_orders(_of_orders(rest, gone, "left_semi"))), "restored_orders")
         days = stored(gone.select("day").union(back.select("day")).distinct(), "days_touched")
         held = self._current.read().join(days, "day", "left_semi")
         self._publish(stored(_of_orders(held, gone, "left_anti").unionByName(back), "current_orders_next"), days, column_classes, run_id)
@@ -149,7 +139,7 @@ class OrderTables:
         """
         chosen = stored(days.select(day_name(F.col("order_date"))).distinct(), "days_touched")
         versions = self.bronze() if landed is None else landed
-        self._gold.replace(self._gold_of(_with_day(current_orders(versions)), chosen), chosen)
+        self._gold.replace(self._gold_of(with_day(current_orders(versions)), chosen), chosen)
         return self._gold.read().join(chosen, "day", "left_semi").select(*GOLD_COLUMNS)
 
     def _gold_of(self, current: DataFrame, days: DataFrame) -> DataFrame:
