@@ -120,7 +120,10 @@ class OrderTables:
         """
         self.store.append(WITHDRAWN, self._names([batch]))
         gone = stored(self._current.read().where(F.col("batch") == batch), "withdrawn_orders")
+        ids = stored(gone.select(F.xxhash64("order_id").alias("_hash")), "withdrawn_ids")
         rest = self._bronze.read().where(F.col("batch") != batch)
+        # hashes are small enough to be sent to all rows, so only rows of these orders are moved
+        rest = rest.join(ids, F.xxhash64("order_id") == F.col("_hash"), "left_semi")
         back = stored(with_day(current_orders(_of_orders(rest, gone, "left_semi"))), "restored_orders")
         days = stored(gone.select("day").union(back.select("day")).distinct(), "days_touched")
         held = self._current.read().join(days, "day", "left_semi")
